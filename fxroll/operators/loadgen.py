@@ -35,12 +35,30 @@ def trade_time_text(ts: Column) -> Column:
 
 
 def plan_seconds(plans: DataFrame) -> DataFrame:
-    """One row per plan and second, honouring ``skip_zero``."""
-    seconds = plans.select(
+    """One row per plan and second, honouring ``skip_zero``.
+
+    The template is split around its timePlaced value once per plan, before
+    the plan is fanned out into seconds.
+    """
+    split = plans.select(
+        "plan_id",
+        "template",
+        "copies_per_second",
+        "skip_zero",
+        "start_time",
+        "end_time",
+        F.regexp_extract("template", _TIME_VALUE, 1).alias("_head"),
+        F.regexp_extract("template", _TIME_VALUE, 3).alias("_tail"),
+        F.col("template").rlike(_TIME_VALUE).alias("_has_time"),
+    )
+    seconds = split.select(
         "plan_id",
         "template",
         "copies_per_second",
         "skip_zero",
+        "_head",
+        "_tail",
+        "_has_time",
         F.explode(F.sequence(F.col("start_time"), F.col("end_time"), F.expr("INTERVAL 1 SECOND"))).alias("second"),
     )
     secs = F.unix_seconds(F.col("second"))
@@ -50,15 +68,7 @@ def plan_seconds(plans: DataFrame) -> DataFrame:
 
 def second_lines(plans: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per plan and second: the line for that second and its number of copies."""
-    per_second = plan_seconds(plans).select(
-        "plan_id",
-        "second",
-        "copies_per_second",
-        F.regexp_extract("template", _TIME_VALUE, 1).alias("_head"),
-        F.regexp_extract("template", _TIME_VALUE, 3).alias("_tail"),
-        F.col("template").rlike(_TIME_VALUE).alias("_has_time"),
-        "template",
-    )
+    per_second = plan_seconds(plans)
     if partitions:
         per_second = per_second.repartition(partitions, "plan_id", "second")
     else:

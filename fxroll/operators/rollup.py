@@ -141,12 +141,38 @@ def rollup(
     return grouped.select(*cols)
 
 
-def rollup_by_key(trades: DataFrame, order_col: str = "line_id") -> DataFrame:
-    """Whole-table roll-up per key with the mean and the pairwise rate."""
-    base = rollup(trades, KEY, order_col=order_col)
-    pw = pairwise_rate(trades, KEY, order_col)
-    return base.join(pw, KEY, "inner").select(
-        *KEY, "tradeCount", "amountSell", "amountBuy", "meanRate", "pairwiseRate", "userId", "timePlaced"
+def salt_buckets(df: DataFrame) -> int:
+    """Salt buckets for splitting a hot key: one per shuffle partition of the session."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def rollup_by_key(trades: DataFrame, order_col: str = "line_id", group_cols: Sequence[str] = tuple(KEY)) -> DataFrame:
+    """Whole-table roll-up per key with the mean and the pairwise rate, parsing the input once.
+
+    The parsed rows are repartitioned once on (key, salt); the sums and the
+    rate tails both read that one exchange (Spark reuses it), so the input is
+    scanned and validated a single time. The salt, a hash of the order
+    column, splits a hot key over many tasks; the per-(key, salt) partials
+    are then merged per key: sums added, earliest representative kept and
+    tails combined into the key's last rates.
+    """
+    group_cols = list(group_cols)
+    salted = (
+        trades.select(*group_cols, order_col, "amountSell", "amountBuy", "rate", "userId", "timePlaced")
+        .withColumn("_salt", F.pmod(F.xxhash64(order_col), F.lit(salt_buckets(trades))))
+        .repartition(*group_cols, "_salt")
+    )
+    parts = batch_partials(salted, [*group_cols, "_salt"], order_col, pairwise=True)
+    merged = merge_partials(parts, group_cols, pairwise=True)
+    return merged.select(
+        *group_cols,
+        "tradeCount",
+        F.col("_sellSum").cast("double").alias("amountSell"),
+        F.col("_buySum").cast("double").alias("amountBuy"),
+        mean_rate(),
+        fold_tail(F.col("_tail")).alias("pairwiseRate"),
+        F.col("_rep.userId").alias("userId"),
+        F.col("_rep.timePlaced").alias("timePlaced"),
     )
 
 

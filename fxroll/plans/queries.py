@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fxroll.functions.parse import parse_lines
 from fxroll.operators import corrections, feedhealth, loadgen, mapview, store_ops, trades, verify
-from fxroll.operators.rollup import KEY, pairwise_rate, rollup, rollup_by_key
+from fxroll.operators.rollup import KEY, rollup, rollup_by_key
 from fxroll.functions.timeparse import floor_seconds, utc_day
 from fxroll.session import run_dir
 from fxroll.sources.tables import read_table, spread
@@ -84,9 +84,7 @@ def rollup_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pairwise_rate_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairwise rate per key from the last 64 rates, with the trade count."""
-    accepted = _accepted_feed(spark, tables_dir)
-    counts = accepted.groupBy(*KEY).agg(F.count(F.lit(1)).alias("tradeCount"))
-    return counts.join(pairwise_rate(accepted, KEY), KEY).select(*KEY, "tradeCount", "pairwiseRate")
+    return rollup_by_key(_accepted_feed(spark, tables_dir)).select(*KEY, "tradeCount", "pairwiseRate")
 
 
 def rollup_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

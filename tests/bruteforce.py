@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import json
 import re
 from decimal import Decimal
@@ -82,3 +83,60 @@ def parse_line(text, legacy=False):
     fields["timePlaced"] = placed
     fields["given"] = {m: obj.get(m) is not None for m in ("amountSell", "amountBuy", "rate")}
     return None, fields
+
+
+def accepted_rows(rows, legacy=False, order=("line_id",)):
+    """Accepted trades of raw rows (dicts holding ``value``), with the row's other columns."""
+    out = []
+    for r in rows:
+        reason, fields = parse_line(r["value"], legacy)
+        if reason is None:
+            out.append({**{k: v for k, v in r.items() if k != "value"}, **fields})
+    return out
+
+
+def pairwise(rates):
+    r = rates[0]
+    for x in rates[1:]:
+        r = (r + x) / 2
+    return r
+
+
+def group(rows, key):
+    groups = {}
+    for r in rows:
+        groups.setdefault(key(r), []).append(r)
+    return groups
+
+
+def figures(members):
+    n = len(members)
+    rate_sum = sum(m["rate"] for m in members)
+    return {
+        "tradeCount": n,
+        "amountSell": float(sum(m["amountSell"] for m in members)),
+        "amountBuy": float(sum(m["amountBuy"] for m in members)),
+        "rateSum": float(rate_sum),
+        "meanRate": float(rate_sum) / n,
+    }
+
+
+def floor_time(t, seconds):
+    epoch = int(t.timestamp())
+    return dt.datetime.fromtimestamp(epoch - epoch % seconds, tz=dt.timezone.utc)
+
+
+def java_double(x):
+    """A double as Java's Double.toString writes it."""
+    x = float(x)
+    if x == 0:
+        return "-0.0" if math.copysign(1, x) < 0 else "0.0"
+    if 1e-3 <= abs(x) < 1e7:
+        s = repr(x)
+        return s if "." in s or "e" in s else s + ".0"
+    mantissa, exp = f"{x:.17e}".split("e")
+    digits = repr(x).replace("-", "").replace(".", "").lstrip("0")
+    digits = digits.split("e")[0].rstrip("0") or "0"
+    sign = "-" if x < 0 else ""
+    head, tail = digits[0], digits[1:] or "0"
+    return f"{sign}{head}.{tail}E{int(exp)}"
