@@ -147,22 +147,53 @@ def salt_buckets(df: DataFrame) -> int:
 
 
 def rollup_by_key(trades: DataFrame, order_col: str = "line_id", group_cols: Sequence[str] = tuple(KEY)) -> DataFrame:
-    """Whole-table roll-up per key with the mean and the pairwise rate, parsing the input once.
-
-    The parsed rows are repartitioned once on (key, salt); the sums and the
-    rate tails both read that one exchange (Spark reuses it), so the input is
-    scanned and validated a single time. The salt, a hash of the order
-    column, splits a hot key over many tasks; the per-(key, salt) partials
-    are then merged per key: sums added, earliest representative kept and
-    tails combined into the key's last rates.
+    """Whole-table roll-up per key with the mean and the pairwise rate, in one pass over the input.
+
+    Rows are shuffled once on (key, salt), the salt being a hash of the order
+    column, so a hot key is split over many tasks. One window over each
+    (key, salt) part, latest first, yields the row number, the count and
+    decimal sums over the whole part and its earliest trade; the latest
+    ``PAIRWISE_TAIL`` rows are then gathered into the rate tail. The parts of
+    a key are merged at the end: sums added, earliest representative kept,
+    tails combined into the key's latest rates.
     """
     group_cols = list(group_cols)
-    salted = (
-        trades.select(*group_cols, order_col, "amountSell", "amountBuy", "rate", "userId", "timePlaced")
-        .withColumn("_salt", F.pmod(F.xxhash64(order_col), F.lit(salt_buckets(trades))))
-        .repartition(*group_cols, "_salt")
+    part = [*group_cols, "_salt"]
+    latest_first = Window.partitionBy(*part).orderBy(F.col(order_col).desc())
+    whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    salted = trades.select(*group_cols, order_col, "amountSell", "amountBuy", "rate", "userId", "timePlaced").withColumn(
+        "_salt", F.pmod(F.xxhash64(order_col), F.lit(salt_buckets(trades)))
+    )
+    ranked = salted.select(
+        *part,
+        F.row_number().over(latest_first).alias("_rn"),
+        F.count(F.lit(1)).over(whole).alias("_n"),
+        F.sum(exact("amountSell")).over(whole).alias("_sell"),
+        F.sum(exact("amountBuy")).over(whole).alias("_buy"),
+        F.sum(exact("rate")).over(whole).alias("_rsum"),
+        F.last(F.struct(F.col(order_col).alias("o"), "userId", "timePlaced")).over(whole).alias("_first"),
+        F.struct(F.col(order_col).alias("o"), F.col("rate").alias("r")).alias("_pair"),
+    )
+    parts = (
+        ranked.filter(F.col("_rn") <= PAIRWISE_TAIL)
+        .groupBy(*part)
+        .agg(
+            F.max("_n").alias("tradeCount"),
+            F.max("_sell").alias("_sellSum"),
+            F.max("_buy").alias("_buySum"),
+            F.max("_rsum").alias("_rateSum"),
+            F.collect_list(F.struct("_pair", "_first")).alias("_items"),
+        )
+        .select(
+            *part,
+            "tradeCount",
+            "_sellSum",
+            "_buySum",
+            "_rateSum",
+            F.col("_items")[0]["_first"].alias("_rep"),
+            F.array_sort(F.transform("_items", lambda x: x["_pair"])).alias("_tail"),
+        )
     )
-    parts = batch_partials(salted, [*group_cols, "_salt"], order_col, pairwise=True)
     merged = merge_partials(parts, group_cols, pairwise=True)
     return merged.select(
         *group_cols,
