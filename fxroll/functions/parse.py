@@ -26,11 +26,12 @@ the line in an array and counts its elements.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import lru_cache
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fxroll.functions.timeparse import time_from_parts, time_parts
+from fxroll.functions.timeparse import sql_string, time_from_parts_sql, time_parts_sql
 from fxroll.schema import KEY, MEASURES, TEXT_FIELDS, TRADE_FIELDS
 
 # An object must be the first thing after optional JSON white space.
@@ -38,12 +39,6 @@ _OBJECT_START = r"^[ \t\r\n]*\{"
 
 _CORRUPT = "_corrupt"
 
-_TYPED = T.StructType(
-    [T.StructField(f, T.StringType()) for f in TEXT_FIELDS]
-    + [T.StructField(f, T.DoubleType()) for f in MEASURES]
-    + [T.StructField("timePlaced", T.StringType()), T.StructField(_CORRUPT, T.StringType())]
-)
-
 # Strict JSON: no single quotes, no NaN/Infinity tokens, no comments, no leading zeros.
 _STRICT = {
     "mode": "PERMISSIVE",
@@ -56,142 +51,139 @@ _STRICT = {
 }
 
 
+def _typed_schema(legacy: bool) -> str:
+    measure = {m: ("STRING" if legacy and m == "amountSell" else "DOUBLE") for m in MEASURES}
+    fields = [f"{f} STRING" for f in TEXT_FIELDS] + [f"{m} {measure[m]}" for m in MEASURES]
+    return ", ".join(fields + ["timePlaced STRING", f"{_CORRUPT} STRING"])
+
+
 def _vfield(name: str) -> str:
     return f"variant_get(_v, '$.{name}')"
 
 
-def _v_given(name: str) -> Column:
+def _v_given(name: str) -> str:
     f = _vfield(name)
-    return F.expr(f"{f} IS NOT NULL AND NOT is_variant_null({f})")
+    return f"({f} IS NOT NULL AND NOT is_variant_null({f}))"
 
 
-def _v_kind(name: str) -> Column:
-    return F.expr(f"schema_of_variant({_vfield(name)})")
+def _v_kind(name: str) -> str:
+    return f"schema_of_variant({_vfield(name)})"
 
 
-def _v_is_number(name: str) -> Column:
-    k = f"schema_of_variant({_vfield(name)})"
-    return F.expr(f"{k} IN ('BIGINT', 'DOUBLE') OR {k} LIKE 'DECIMAL(%'")
+def _v_is_number(name: str) -> str:
+    k = _v_kind(name)
+    return f"({k} IN ('BIGINT', 'DOUBLE') OR {k} LIKE 'DECIMAL(%')"
 
 
-def _v_text(name: str) -> Column:
+def _v_text(name: str) -> str:
     f = _vfield(name)
-    return F.expr(
-        f"CASE WHEN schema_of_variant({f}) = 'STRING' THEN variant_get({f}, '$', 'string') ELSE to_json({f}) END"
-    )
+    return f"CASE WHEN schema_of_variant({f}) = 'STRING' THEN variant_get({f}, '$', 'string') ELSE to_json({f}) END"
 
 
-def _generate_once(df: DataFrame, keep: list[str], *exprs: Column) -> DataFrame:
-    """Append ``exprs`` as columns computed exactly once per row.
+def _once(*exprs: str) -> str:
+    """A single-row generator computing ``exprs`` exactly once per row.
 
-    The single-row generator is a barrier Catalyst does not inline through, so
-    an expensive expression is never copied into later filters or projections.
+    Catalyst does not inline through a generator, so an expensive expression
+    is never copied into later filters or projections.
     """
-    return df.select(*[F.col(c) for c in keep], F.inline(F.array(F.struct(*exprs))))
+    return f"inline(array(struct({', '.join(exprs)})))"
 
 
-def parse_lines(lines: DataFrame, value_col: str = "value", legacy_amount_sell: bool = False) -> DataFrame:
-    """Parse each raw line of ``lines[value_col]``.
-
-    Returns every input column plus ``accepted``, ``reason``, the eight trade
-    fields (null when rejected) and ``sellGiven``, ``buyGiven``, ``rateGiven``
-    (the measure was present and not null in the line).
-
-    With ``legacy_amount_sell`` amountSell never rejects a line and keeps its
-    value only when written as a JSON integer token, else 0.0.
-    """
-    cols = list(lines.columns)
-    value = F.col(value_col)
-    typed_schema = _TYPED
-    if legacy_amount_sell:
-        typed_schema = T.StructType(
-            [T.StructField(f.name, T.StringType()) if f.name == "amountSell" else f for f in _TYPED.fields]
-        )
-
-    one_object = F.coalesce(
-        F.expr(f"json_array_length(concat('[', `{value_col}`, ',0]'))") == 2, F.lit(False)
-    ) & F.coalesce(value.rlike(_OBJECT_START), F.lit(False))
-    stage1 = _generate_once(
-        lines, cols, F.from_json(value, typed_schema, _STRICT).alias("_f"), one_object.alias("_one")
-    )
-    failed = F.col("_f").isNull() | F.col(f"_f.{_CORRUPT}").isNotNull()
-    slow = failed | F.lit(legacy_amount_sell)
-    stage2 = _generate_once(
-        stage1,
-        cols + ["_f", "_one"],
-        failed.alias("_failed"),
-        F.when(slow, F.expr(f"try_parse_json(`{value_col}`)")).alias("_v"),
+@lru_cache(maxsize=None)
+def _stages(value_col: str, legacy: bool) -> tuple[str, str, str, str, str]:
+    """The SQL of the four validation stages and of the final verdict."""
+    v = f"`{value_col}`"
+    options = "map(" + ", ".join(f"{sql_string(k)}, {sql_string(o)}" for k, o in _STRICT.items()) + ")"
+    one_object = (
+        f"coalesce(json_array_length(concat('[', {v}, ',0]')) = 2, false) "
+        f"AND coalesce({v} RLIKE {sql_string(_OBJECT_START)}, false)"
     )
+    stage1 = _once(f"from_json({v}, {sql_string(_typed_schema(legacy))}, {options}) AS _f", f"{one_object} AS _one")
+    failed = f"(_f IS NULL OR _f.{_CORRUPT} IS NOT NULL)"
+    slow = "true" if legacy else failed
+    stage2 = _once(f"{failed} AS _failed", f"CASE WHEN {slow} THEN try_parse_json({v}) END AS _v")
 
-    def given(name: str) -> Column:
-        return F.when(F.col("_failed"), _v_given(name)).otherwise(F.col(f"_f.{name}").isNotNull())
+    def given(name: str) -> str:
+        return f"CASE WHEN _failed THEN {_v_given(name)} ELSE _f.{name} IS NOT NULL END"
 
-    def text(name: str) -> Column:
-        return F.when(F.col("_failed"), _v_text(name)).otherwise(F.col(f"_f.{name}"))
+    def text(name: str) -> str:
+        return f"CASE WHEN _failed THEN {_v_text(name)} ELSE _f.{name} END"
 
-    def number_ok(name: str) -> Column:
-        return F.when(F.col("_failed"), ~_v_given(name) | _v_is_number(name)).otherwise(F.lit(True))
+    def number_ok(name: str) -> str:
+        return f"CASE WHEN _failed THEN (NOT {_v_given(name)} OR {_v_is_number(name)}) ELSE true END"
 
-    time_text = F.when(
-        F.col("_failed"), F.when(_v_kind("timePlaced") == "STRING", F.expr(f"variant_get({_vfield('timePlaced')}, '$', 'string')"))
-    ).otherwise(F.col("_f.timePlaced"))
-    if legacy_amount_sell:
-        sell = F.when(_v_kind("amountSell") == "BIGINT", F.expr("try_variant_get(_v, '$.amountSell', 'double')"))
+    time_text = (
+        f"CASE WHEN _failed THEN CASE WHEN {_v_kind('timePlaced')} = 'STRING' "
+        f"THEN variant_get({_vfield('timePlaced')}, '$', 'string') END ELSE _f.timePlaced END"
+    )
+    if legacy:
+        sell = f"CASE WHEN {_v_kind('amountSell')} = 'BIGINT' THEN try_variant_get(_v, '$.amountSell', 'double') END"
     else:
-        sell = F.col("_f.amountSell")
-    checked = ["amountBuy", "rate"] if legacy_amount_sell else MEASURES
-
+        sell = "_f.amountSell"
+    checked = ["amountBuy", "rate"] if legacy else MEASURES
     # Each field's facts are computed once, in small expressions, before the
     # rules combine them; one large nested expression would not compile well.
-    facts = _generate_once(
-        stage2,
-        cols,
-        (~F.col("_one") | (F.col("_failed") & F.col("_v").isNull())).alias("_malformed"),
-        *[given(n).alias(f"_g_{n}") for n in TRADE_FIELDS],
-        *[text(n).alias(f"_t_{n}") for n in TEXT_FIELDS],
-        *[number_ok(n).alias(f"_n_{n}") for n in checked],
-        time_parts(time_text).alias("_time_parts"),
-        F.coalesce(sell, F.lit(0.0)).alias("_amountSell"),
-        F.coalesce(F.col("_f.amountBuy"), F.lit(0.0)).alias("_amountBuy"),
-        F.coalesce(F.col("_f.rate"), F.lit(0.0)).alias("_rate"),
-    )
-    timed = _generate_once(
-        facts, facts.columns, time_from_parts(F.col("_time_parts")).alias("_timePlaced")
+    facts = _once(
+        "(NOT _one OR (_failed AND _v IS NULL)) AS _malformed",
+        *[f"{given(n)} AS _g_{n}" for n in TRADE_FIELDS],
+        *[f"{text(n)} AS _t_{n}" for n in TEXT_FIELDS],
+        *[f"{number_ok(n)} AS _n_{n}" for n in checked],
+        f"{time_parts_sql(f'({time_text})')} AS _time_parts",
+        f"coalesce({sell}, 0.0D) AS _amountSell",
+        "coalesce(_f.amountBuy, 0.0D) AS _amountBuy",
+        "coalesce(_f.rate, 0.0D) AS _rate",
     )
+    timed = _once(f"{time_from_parts_sql('_time_parts')} AS _timePlaced")
 
-    missing = ~(F.col("_g_userId") & F.col("_g_originatingCountry") & F.col("_g_currencyFrom") & F.col("_g_currencyTo") & F.col("_g_timePlaced"))
-    empty_key = (F.col("_t_originatingCountry") == "") | (F.col("_t_currencyFrom") == "") | (F.col("_t_currencyTo") == "")
-    bad_amount = F.lit(False)
-    for m in checked:
-        bad_amount = bad_amount | ~F.col(f"_n_{m}")
+    required = " AND ".join(f"_g_{n}" for n in ["userId", *KEY, "timePlaced"])
+    empty_key = " OR ".join(f"_t_{k} = ''" for k in KEY)
+    bad_amount = " OR ".join(f"NOT _n_{m}" for m in checked)
     reason = (
-        F.when(F.col("_malformed"), F.lit("malformed"))
-        .when(missing, F.lit("missing_field"))
-        .when(empty_key, F.lit("empty_key"))
-        .when(bad_amount, F.lit("bad_amount"))
-        .when(F.col("_timePlaced").isNull(), F.lit("bad_time"))
-    )
-    fields = {**{n: F.col(f"_t_{n}") for n in TEXT_FIELDS}}
-    fields.update({"amountSell": F.col("_amountSell"), "amountBuy": F.col("_amountBuy"), "rate": F.col("_rate")})
-    fields["timePlaced"] = F.col("_timePlaced")
-    verdict = timed.select(
-        *[F.col(c) for c in cols],
-        reason.alias("reason"),
-        *[v.alias(f"_{k}") for k, v in fields.items()],
-        F.col("_g_amountSell").alias("_sellGiven"),
-        F.col("_g_amountBuy").alias("_buyGiven"),
-        F.col("_g_rate").alias("_rateGiven"),
+        "CASE WHEN _malformed THEN 'malformed' "
+        f"WHEN NOT ({required}) THEN 'missing_field' "
+        f"WHEN {empty_key} THEN 'empty_key' "
+        f"WHEN {bad_amount} THEN 'bad_amount' "
+        "WHEN _timePlaced IS NULL THEN 'bad_time' END"
     )
+    return stage1, stage2, facts, timed, reason
+
+
+def parse_lines(lines: DataFrame, value_col: str = "value", legacy_amount_sell: bool = False) -> DataFrame:
+    """Parse each raw line of ``lines[value_col]``.
+
+    Returns every input column plus ``accepted``, ``reason``, the eight trade
+    fields (null when rejected) and ``sellGiven``, ``buyGiven``, ``rateGiven``
+    (the measure was present and not null in the line).
 
-    ok = F.col("reason").isNull()
-    out = [F.col(c) for c in cols] + [ok.alias("accepted"), F.col("reason")]
-    out += [F.when(ok, F.col(f"_{k}")).alias(k) for k in TRADE_FIELDS]
+    With ``legacy_amount_sell`` amountSell never rejects a line and keeps its
+    value only when written as a JSON integer token, else 0.0.
+    """
+    cols = [f"`{c}`" for c in lines.columns]
+    stage1, stage2, facts, timed, reason = _stages(value_col, legacy_amount_sell)
+    fact_cols = (
+        ["_malformed"]
+        + [f"_g_{n}" for n in TRADE_FIELDS]
+        + [f"_t_{n}" for n in TEXT_FIELDS]
+        + [f"_n_{n}" for n in (["amountBuy", "rate"] if legacy_amount_sell else MEASURES)]
+        + ["_time_parts", "_amountSell", "_amountBuy", "_rate"]
+    )
+    verdict = (
+        lines.selectExpr(*cols, stage1)
+        .selectExpr(*cols, "_f", "_one", stage2)
+        .selectExpr(*cols, facts)
+        .selectExpr(*cols, *fact_cols, timed)
+        .selectExpr(*cols, *fact_cols, "_timePlaced", f"{reason} AS reason")
+    )
+    out = [*cols, "reason IS NULL AS accepted", "reason"]
+    out += [f"CASE WHEN reason IS NULL THEN _t_{n} END AS {n}" for n in TEXT_FIELDS]
+    out += [f"CASE WHEN reason IS NULL THEN _{m} END AS {m}" for m in MEASURES]
+    out += ["CASE WHEN reason IS NULL THEN _timePlaced END AS timePlaced"]
     out += [
-        F.when(ok, F.col("_sellGiven")).alias("sellGiven"),
-        F.when(ok, F.col("_buyGiven")).alias("buyGiven"),
-        F.when(ok, F.col("_rateGiven")).alias("rateGiven"),
+        "CASE WHEN reason IS NULL THEN _g_amountSell END AS sellGiven",
+        "CASE WHEN reason IS NULL THEN _g_amountBuy END AS buyGiven",
+        "CASE WHEN reason IS NULL THEN _g_rate END AS rateGiven",
     ]
-    return verdict.select(*out)
+    return verdict.selectExpr(*out)
 
 
 def accepted_trades(lines: DataFrame, value_col: str = "value", legacy_amount_sell: bool = False) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Parsing of the trade time ``timePlaced``.
+"""Parsing of the trade time ``timePlaced`` and zone-independent time buckets.
 
 Accepted form: ``D-M-Y h:m:s`` where day, hour, minute and second have one or
 two digits, the month is one or two digits or a three-letter English month
 name in any letter case, and the year has two digits (meaning 20YY) or four.
 The result must name a real UTC instant: 31-FEB or hour 25 are rejected.
 The result does not depend on the session time zone.
+
+The parsing is written as SQL text so a whole validation stage is sent to
+Spark in one call and parsed by Spark's SQL parser.
 """
 
 from __future__ import annotations
@@ -18,36 +21,38 @@ _TIME_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2}|[A-Za-z]{3})-([0-9]{2}|[0-9]{4}) ([0
 MONTH_NAMES = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
 
-def _month_number(token: Column) -> Column:
-    lookup = F.create_map(*[x for i, name in enumerate(MONTH_NAMES) for x in (F.lit(name), F.lit(i + 1))])
-    return F.when(token.rlike("^[0-9]+$"), token.cast("int")).otherwise(F.element_at(lookup, F.upper(token)))
+def sql_string(text: str) -> str:
+    """A SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def time_parts(text: Column) -> Column:
-    """The six fields of a well-formed ``timePlaced`` text as an array, else null."""
-    return F.when(text.rlike(_TIME_PATTERN), F.split(text, "[- :]"))
+def time_parts_sql(text: str) -> str:
+    """SQL for the six fields of a well-formed ``timePlaced`` text (an array), else null."""
+    return f"CASE WHEN {text} RLIKE {sql_string(_TIME_PATTERN)} THEN split({text}, '[- :]') END"
 
 
-def time_from_parts(parts: Column) -> Column:
-    """TIMESTAMP from :func:`time_parts`; null unless the fields name a real UTC time."""
-    day = parts.getItem(0).cast("int")
-    month = _month_number(parts.getItem(1))
-    year_token = parts.getItem(2)
-    year = F.when(F.length(year_token) == 2, year_token.cast("int") + 2000).otherwise(year_token.cast("int"))
-    hour = parts.getItem(3).cast("int")
-    minute = parts.getItem(4).cast("int")
-    second = parts.getItem(5).cast("int")
-    in_range = (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(in_range, F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC")))
+def time_from_parts_sql(parts: str) -> str:
+    """SQL for the TIMESTAMP named by :func:`time_parts_sql`; null unless a real UTC time."""
+    months = ", ".join(f"'{name}', {i + 1}" for i, name in enumerate(MONTH_NAMES))
+    month = (
+        f"CASE WHEN {parts}[1] RLIKE '^[0-9]+$' THEN CAST({parts}[1] AS INT) "
+        f"ELSE element_at(map({months}), upper({parts}[1])) END"
+    )
+    year = f"CASE WHEN length({parts}[2]) = 2 THEN CAST({parts}[2] AS INT) + 2000 ELSE CAST({parts}[2] AS INT) END"
+    hour, minute, second = (f"CAST({parts}[{i}] AS INT)" for i in (3, 4, 5))
+    return (
+        f"CASE WHEN {hour} < 24 AND {minute} < 60 AND {second} < 60 THEN "
+        f"try_make_timestamp({year}, {month}, CAST({parts}[0] AS INT), {hour}, {minute}, {second}, 'UTC') END"
+    )
 
 
-def parse_time_placed(text: Column) -> Column:
-    """TIMESTAMP for a valid ``timePlaced`` text, else null.
+def parse_time_placed_sql(text: str) -> str:
+    """SQL for the TIMESTAMP of a valid ``timePlaced`` text, else null.
 
-    Row-heavy callers should materialise :func:`time_parts` once and apply
-    :func:`time_from_parts`, so the split is not repeated per field.
+    Row-heavy callers should materialise :func:`time_parts_sql` once and apply
+    :func:`time_from_parts_sql` to it, so the split is not repeated per field.
     """
-    return time_from_parts(time_parts(text))
+    return time_from_parts_sql(f"({time_parts_sql(text)})")
 
 
 def epoch_millis(ts: Column) -> Column:
