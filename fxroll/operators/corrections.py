@@ -141,3 +141,29 @@ def reconcile(compacted: DataFrame, recomputed: DataFrame) -> DataFrame:
         (F.coalesce(F.col("bs"), zero) - F.coalesce(F.col("ss"), zero)).cast("double").alias("deltaAmountSell"),
         status.alias("status"),
     )
+
+
+def with_day(rows: DataFrame, time_col: str = "window_start") -> DataFrame:
+    return rows.withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds(F.col(time_col)) / 86400).cast("int")))
+
+
+def compacted_days(stream_sums: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
+    """Compacted rows (one per window and key) of the given placement days, with a ``day`` column."""
+    rows = with_day(compact(stream_sums))
+    if days is not None:
+        rows = rows.filter(F.col("day").isin(days))
+    return rows
+
+
+def windows_view(stream_sums: DataFrame, compacted: DataFrame | None) -> DataFrame:
+    """Per window and key: compacted rows for compacted days, merged per-second rows for the rest.
+
+    A compacted day supersedes its per-second rows, so readers see each
+    window once whichever form holds it.
+    """
+    live = compact(stream_sums)
+    if compacted is None:
+        return live
+    done = compacted.select("day").distinct()
+    pending = with_day(live).join(done, "day", "left_anti").drop("day")
+    return compacted.drop("day").unionByName(pending)

@@ -80,3 +80,43 @@ def expected_lines(docs: DataFrame, index_name: str = STREAM_INDEX) -> DataFrame
     fields = F.struct(*[F.col(f).cast("string").alias(f) for f in DOC_FIELDS])
     line = F.to_json(fields, {"ignoreNullFields": "false"})
     return docs.filter(F.col("index_name") == index_name).select("doc_id", line.alias("line"))
+
+
+def _doc_id(*cols: str):
+    """A 20-character id derived from the document's identity, so republishing replaces, never adds."""
+    return F.substring(F.sha2(F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols]), 256), 1, 20)
+
+
+def stream_documents(rollups: DataFrame, rate_col: str = "meanRate") -> DataFrame:
+    """Per-second roll-up rows as streaming result documents.
+
+    Amounts and rate are stored as Java double text; timePlaced and timestamp
+    are the representative trade's epoch milliseconds.
+    """
+    millis = F.unix_millis(F.col("timePlaced"))
+    return rollups.select(
+        _doc_id("batch_time", *KEY).alias("doc_id"),
+        F.lit(STREAM_INDEX).alias("index_name"),
+        "userId",
+        *KEY,
+        F.col("amountSell").cast("string").alias("amountSell"),
+        F.col("amountBuy").cast("string").alias("amountBuy"),
+        F.col(rate_col).cast("string").alias("rate"),
+        millis.alias("timePlaced"),
+        millis.alias("timestamp"),
+    )
+
+
+def batch_documents(recomputed: DataFrame) -> DataFrame:
+    """Recomputed five-minute rows as batch result documents; timestamp is the window start."""
+    return recomputed.select(
+        _doc_id("window_start", *KEY).alias("doc_id"),
+        F.lit(BATCH_INDEX).alias("index_name"),
+        "userId",
+        *KEY,
+        F.col("amountSell").cast("string").alias("amountSell"),
+        F.col("amountBuy").cast("string").alias("amountBuy"),
+        F.col("meanRate").cast("string").alias("rate"),
+        F.unix_millis(F.col("timePlaced")).alias("timePlaced"),
+        F.unix_millis(F.col("window_start")).alias("timestamp"),
+    )

@@ -64,3 +64,11 @@ def replace_store(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
         part = frozen.filter(F.col("index_name") == name).drop("index_name")
         part.write.mode("overwrite").parquet(index_path(root, name))
     return read_store(spark, root)
+
+
+def publish(spark: SparkSession, docs: DataFrame, root: str, index_name: str) -> DataFrame:
+    """Replace one result set with ``docs``; ids are derived from content, so a rerun gives the same set."""
+    docs.filter(F.col("index_name") == index_name).drop("index_name").write.mode("overwrite").parquet(
+        index_path(root, index_name)
+    )
+    return read_store(spark, root)

@@ -57,3 +57,20 @@ def test_reconcile_statuses(spark, odd):
         elif r.status == "match":
             assert r.deltaCount == 0 and r.deltaAmountSell == 0
     assert {r.status for r in rows} <= {"stream_only", "batch_only", "match", "differs"}
+
+
+def test_compacted_days_supersede_seconds(spark, odd, scratch_dir):
+    from fxroll.functions.parse import parse_lines
+    from fxroll.streaming import jobs
+
+    feed = read_table(spark, odd, "trade_feed")
+    work = scratch_dir
+    sums = corrections.stream_window_sums(parse_lines(feed).filter("accepted"))
+    jobs.write_batch(sums, f"{work}/r", 0)
+    before = jobs.read_windows(spark, f"{work}/r")
+    day = dt.date(2026, 5, 4)
+    jobs.compact_window_results(spark, f"{work}/r", f"{work}/c", [day])
+    jobs.compact_window_results(spark, f"{work}/r", f"{work}/c", [day])
+    after = jobs.read_windows(spark, f"{work}/r", f"{work}/c")
+    cols = corrections.WINDOW + ["tradeCount", "_sellSum", "_rateSum"]
+    assert sorted(map(tuple, before.select(*cols).collect())) == sorted(map(tuple, after.select(*cols).collect()))

@@ -42,3 +42,20 @@ def test_capped_counts_has_both_sets(spark):
     docs = spark.createDataFrame([], STORE_SCHEMA)
     rows = {r.index_name: r.cappedCount for r in store_ops.capped_counts(spark, docs).collect()}
     assert rows == {"fx_batch_results": 0, "fx_stream_results": 0}
+
+
+def test_published_stream_documents_verify(spark, odd, scratch_dir):
+    from fxroll.plans import queries as q
+    from fxroll.sources.store import publish
+
+    root = os.path.join(scratch_dir, "store")
+    docs = store_ops.stream_documents(q.stream_trade_rollup(spark, odd))
+    n = docs.count()
+    assert publish(spark, docs, root, "fx_stream_results").count() == n
+    stored = publish(spark, docs, root, "fx_stream_results")
+    assert stored.count() == n and stored.select("doc_id").distinct().count() == n
+    expected = store_ops.expected_lines(stored).selectExpr("row_number() OVER (ORDER BY doc_id) AS line_no", "line AS value")
+    assert verify.verify(stored, expected).first().passed
+    batch = publish(spark, store_ops.batch_documents(q.batch_recompute(spark, odd)), root, "fx_batch_results")
+    totals = {r.index_name: r.hits for r in store_ops.result_totals(batch).collect()}
+    assert totals["fx_stream_results"] == docs.count() and totals["fx_batch_results"] > 0
