@@ -68,11 +68,11 @@ def plan_seconds(plans: DataFrame) -> DataFrame:
 
 def second_lines(plans: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per plan and second: the line for that second and its number of copies."""
-    per_second = plan_seconds(plans)
-    if partitions:
-        per_second = per_second.repartition(partitions, "plan_id", "second")
-    else:
-        per_second = per_second.repartition("plan_id", "second")
+    # An explicit count: the seconds are few but each fans out into copies and
+    # parsing, so they must not be coalesced into a handful of tasks.
+    if not partitions:
+        partitions = int(plans.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    per_second = plan_seconds(plans).repartition(partitions, "plan_id", "second")
     value = F.when(
         F.col("_has_time"), F.concat(F.col("_head"), trade_time_text(F.col("second")), F.col("_tail"))
     ).otherwise(F.col("template"))
@@ -100,7 +100,7 @@ def load_rollup(parsed_second_lines: DataFrame, group_cols: list[str]) -> DataFr
     copies = F.col("copies").cast("decimal(10,0)")
 
     def weighted(c: str) -> Column:
-        return F.sum(F.col(c).cast("decimal(24,12)") * copies)
+        return F.sum(F.col(c).try_cast("decimal(24,12)") * copies)
 
     return (
         accepted.groupBy(*group_cols)

@@ -26,7 +26,8 @@ PAIRWISE_TAIL = 64
 
 
 def exact(col: str) -> Column:
-    return F.col(col).cast(MONEY)
+    """``col`` as an exact decimal; a value too large for it (or NaN) becomes null instead of failing the job."""
+    return F.col(col).try_cast(MONEY)
 
 
 def measure_aggs(rate_range: bool = False) -> list[Column]:

@@ -52,8 +52,8 @@ def result_totals(docs: DataFrame) -> DataFrame:
     """Per result set: documents, and the sums of rate and amountBuy read from text."""
     return docs.groupBy("index_name").agg(
         F.count(F.lit(1)).alias("hits"),
-        F.sum(number_from_text(F.col("rate")).cast(MONEY)).cast("double").alias("rateSum"),
-        F.sum(number_from_text(F.col("amountBuy")).cast(MONEY)).cast("double").alias("amountBuySum"),
+        F.sum(number_from_text(F.col("rate")).try_cast(MONEY)).cast("double").alias("rateSum"),
+        F.sum(number_from_text(F.col("amountBuy")).try_cast(MONEY)).cast("double").alias("amountBuySum"),
     )
 
 
