@@ -20,6 +20,7 @@ from fxroll.operators import corrections, feedhealth, loadgen, mapview, store_op
 from fxroll.operators.rollup import KEY, rollup, rollup_by_key
 from fxroll.functions.timeparse import floor_seconds, utc_day
 from fxroll.session import run_dir
+from fxroll.sources.store import write_expected_file
 from fxroll.sources.tables import read_table, spread
 from fxroll.streaming import jobs
 from fxroll.streaming.sources import feed_stream
@@ -168,11 +169,10 @@ def latest_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_expected_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored streaming documents as expected-file lines, written as text and read back."""
+    """Stored streaming documents as expected-file lines; the lines are also written as a text file set."""
     lines = store_ops.expected_lines(_docs(spark, tables_dir))
-    out = run_dir(spark, "export_expected_file")
-    lines.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    write_expected_file(lines, run_dir(spark, "export_expected_file"))
+    return lines
 
 
 # --- verification -------------------------------------------------------------

@@ -72,3 +72,21 @@ def publish(spark: SparkSession, docs: DataFrame, root: str, index_name: str) ->
         index_path(root, index_name)
     )
     return read_store(spark, root)
+
+
+def write_expected_file(lines: DataFrame, path: str) -> None:
+    """Write expected-file lines (column ``line``) as a set of text files, replacing any earlier set."""
+    lines.select("line").write.mode("overwrite").text(path)
+
+
+def write_served(served: DataFrame, path: str) -> None:
+    """Write served window figures partitioned by placement day.
+
+    Dynamic partition overwrite replaces exactly the days being written, so a
+    rerun with the same inputs gives the same table and corrected windows are
+    replaced whole.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window_start")) / 86400).cast("int"))
+    served.withColumn("day", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "day"
+    ).parquet(path)

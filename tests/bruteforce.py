@@ -48,9 +48,16 @@ def parse_time(text):
 
 
 def _text(v):
+    """A field's text: strings as decoded, integers as digits, other numbers as Java renders the double."""
     if isinstance(v, str):
         return v
-    return json.dumps(v)
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return str(v)
+    if isinstance(v, Decimal):
+        return java_double(float(v))
+    return json.dumps(v, separators=(",", ":"), default=lambda d: java_double(float(d)))
 
 
 def _is_number(v):
