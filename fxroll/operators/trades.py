@@ -92,3 +92,19 @@ def format_trades(accepted: DataFrame) -> DataFrame:
         epoch_millis(F.col("timePlaced")),
     )
     return accepted.select("line_id", line.alias("line"))
+
+
+def rate_consistency(accepted: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per key: trades whose rate disagrees with amountBuy / amountSell by more than ``tolerance`` (relative).
+
+    Trades lacking a measure (0.0) cannot be checked and are counted apart.
+    """
+    checkable = (F.col("amountSell") != 0) & (F.col("rate") != 0)
+    implied = F.col("amountBuy") / F.col("amountSell")
+    off = checkable & (F.abs(implied / F.col("rate") - 1) > tolerance)
+    return accepted.groupBy("originatingCountry", "currencyFrom", "currencyTo").agg(
+        F.count(F.lit(1)).alias("tradeCount"),
+        F.sum((~checkable).cast("long")).alias("unchecked"),
+        F.sum(off.cast("long")).alias("inconsistent"),
+        F.max(F.when(checkable, F.abs(implied / F.col("rate") - 1))).alias("maxRelativeGap"),
+    )

@@ -75,6 +75,11 @@ def format_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trades.format_trades(_accepted_feed(spark, tables_dir))
 
 
+def rate_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, accepted trades whose rate disagrees with their amounts by more than 0.5%."""
+    return trades.rate_consistency(_accepted_feed(spark, tables_dir))
+
+
 # --- roll-ups -----------------------------------------------------------------
 
 
