@@ -37,6 +37,9 @@ from fxroll.schema import KEY, MEASURES, TEXT_FIELDS, TRADE_FIELDS
 # An object must be the first thing after optional JSON white space.
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
+# An object with no brace inside it, alone on the line.
+_PLAIN_OBJECT = r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*$"
+
 _CORRUPT = "_corrupt"
 
 # Strict JSON: no single quotes, no NaN/Infinity tokens, no comments, no leading zeros.
@@ -94,9 +97,13 @@ def _stages(value_col: str, legacy: bool) -> tuple[str, str, str, str, str]:
     """The SQL of the four validation stages and of the final verdict."""
     v = f"`{value_col}`"
     options = "map(" + ", ".join(f"{sql_string(k)}, {sql_string(o)}" for k, o in _STRICT.items()) + ")"
+    # A line whose only braces are the first and the last character (around
+    # white space) cannot carry a second value after its object; only other
+    # lines pay for the array-wrapping check.
     one_object = (
-        f"coalesce(json_array_length(concat('[', {v}, ',0]')) = 2, false) "
-        f"AND coalesce({v} RLIKE {sql_string(_OBJECT_START)}, false)"
+        f"coalesce({v} RLIKE {sql_string(_OBJECT_START)}, false) AND "
+        f"(coalesce({v} RLIKE {sql_string(_PLAIN_OBJECT)}, false) "
+        f"OR coalesce(json_array_length(concat('[', {v}, ',0]')) = 2, false))"
     )
     stage1 = _once(f"from_json({v}, {sql_string(_typed_schema(legacy))}, {options}) AS _f", f"{one_object} AS _one")
     failed = f"(_f IS NULL OR _f.{_CORRUPT} IS NOT NULL)"
