@@ -1,4 +1,4 @@
-"""Validation and parsing of raw JSON trade lines, as column expressions.
+"""Validation and parsing of raw JSON trade lines, built as Spark SQL expressions.
 
 Every line yields exactly one output row: either an accepted trade with its
 eight fields or a rejection with the first failing reason. Everything runs as
@@ -29,7 +29,6 @@ from __future__ import annotations
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fxroll.functions.timeparse import sql_string, time_from_parts_sql, time_parts_sql
 from fxroll.schema import KEY, MEASURES, TEXT_FIELDS, TRADE_FIELDS
@@ -191,16 +190,3 @@ def parse_lines(lines: DataFrame, value_col: str = "value", legacy_amount_sell:
         "CASE WHEN reason IS NULL THEN _g_rate END AS rateGiven",
     ]
     return verdict.selectExpr(*out)
-
-
-def accepted_trades(lines: DataFrame, value_col: str = "value", legacy_amount_sell: bool = False) -> DataFrame:
-    """Only the accepted rows of :func:`parse_lines`, without the raw text."""
-    parsed = parse_lines(lines, value_col, legacy_amount_sell)
-    keep = [c for c in parsed.columns if c not in (value_col, "accepted", "reason")]
-    return parsed.filter(F.col("accepted")).select(*keep)
-
-
-def rejected_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Only the rejected rows, unchanged, with their reason."""
-    parsed = parse_lines(lines, value_col)
-    return parsed.filter(~F.col("accepted")).select(*lines.columns, "reason")

@@ -46,15 +46,6 @@ def time_from_parts_sql(parts: str) -> str:
     )
 
 
-def parse_time_placed_sql(text: str) -> str:
-    """SQL for the TIMESTAMP of a valid ``timePlaced`` text, else null.
-
-    Row-heavy callers should materialise :func:`time_parts_sql` once and apply
-    :func:`time_from_parts_sql` to it, so the split is not repeated per field.
-    """
-    return time_from_parts_sql(f"({time_parts_sql(text)})")
-
-
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds since the epoch of a TIMESTAMP."""
     return F.unix_millis(ts)

@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxroll.functions.timeparse import floor_seconds
 from fxroll.schema import KEY, MONEY
 
 PAIRWISE_TAIL = 64
@@ -208,16 +207,6 @@ def rollup_by_key(trades: DataFrame, order_col: str = "line_id", group_cols: Seq
     )
 
 
-def with_batch_time(trades: DataFrame, arrival_col: str = "received_at") -> DataFrame:
-    """Adds ``batch_time``: the UTC second of arrival, the one-second batch."""
-    return trades.withColumn("batch_time", floor_seconds(F.col(arrival_col), 1))
-
-
-def with_window(trades: DataFrame, seconds: int = 300, time_col: str = "timePlaced") -> DataFrame:
-    """Adds ``window_start``: the epoch-aligned window of ``seconds`` holding ``time_col``."""
-    return trades.withColumn("window_start", floor_seconds(F.col(time_col), seconds))
-
-
 def batch_partials(accepted: DataFrame, group_cols: Sequence[str], order_col: str = "line_id", pairwise: bool = False) -> DataFrame:
     """Mergeable per-group partial figures of one micro-batch.
 
