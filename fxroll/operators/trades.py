@@ -45,7 +45,7 @@ def reject_summary(parsed: DataFrame, id_col: str = "line_id") -> DataFrame:
 
 
 def legacy_amount_sell(feed: DataFrame) -> DataFrame:
-    """amountSell read as the old job read it: integer tokens only, else 0.0."""
+    """The legacy reading of amountSell: integer tokens only, else 0.0."""
     parsed = parse_lines(feed, legacy_amount_sell=True)
     return parsed.filter(F.col("accepted")).select("line_id", "amountSell")
 

@@ -12,7 +12,7 @@ document is pre-aggregated on the map side:
 * matchingPairs = sum of actual copies x expected copies,
 * missing / unexpected = copies beyond those of the other side,
 * passed = nothing missing and nothing unexpected (multiset equality),
-* legacyPassed = the old rule: both counts and matchingPairs all equal.
+* legacyPassed = the pair-counting rule: both counts and matchingPairs all equal.
 """
 
 from __future__ import annotations
