@@ -46,15 +46,21 @@ def window_figures(sums: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def compact(stream_sums: DataFrame) -> DataFrame:
-    """Merge per-second rows into one row per window and key (decimal sums kept)."""
-    return stream_sums.groupBy(*WINDOW).agg(
+def compact(stream_sums: DataFrame, count_batches: bool = True) -> DataFrame:
+    """Merge per-second rows into one row per window and key (decimal sums kept).
+
+    ``batches`` (distinct contributing seconds) needs a distinct aggregation;
+    callers that only need the sums can leave it out.
+    """
+    aggs = [
         F.sum("tradeCount").alias("tradeCount"),
         F.sum("_sellSum").alias("_sellSum"),
         F.sum("_buySum").alias("_buySum"),
         F.sum("_rateSum").alias("_rateSum"),
-        F.countDistinct("batch_time").alias("batches"),
-    )
+    ]
+    if count_batches:
+        aggs.append(F.countDistinct("batch_time").alias("batches"))
+    return stream_sums.groupBy(*WINDOW).agg(*aggs)
 
 
 def compacted_figures(compacted: DataFrame) -> DataFrame:
@@ -69,13 +75,17 @@ def compacted_figures(compacted: DataFrame) -> DataFrame:
     )
 
 
-def recompute(accepted_archive: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+def recompute(accepted_archive: DataFrame, seconds: int = WINDOW_SECONDS, representative: bool = True) -> DataFrame:
     """Batch roll-up per window and key from archived lines (decimal sums kept).
 
     The representative trade is the accepted one with the smallest
-    (file_path, line_no).
+    (file_path, line_no); it needs a sort-based aggregate, so callers that
+    only need the sums can leave it out and keep a hash aggregate.
     """
-    rows = windowed(accepted_archive, seconds).withColumn("_ord", F.struct("file_path", "line_no"))
+    rows = windowed(accepted_archive, seconds)
+    if not representative:
+        return rows.groupBy(*WINDOW).agg(*measure_aggs())
+    rows = rows.withColumn("_ord", F.struct("file_path", "line_no"))
     return rows.groupBy(*WINDOW).agg(*measure_aggs(), representative_agg("_ord"))
 
 

@@ -207,10 +207,10 @@ def _stream_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.stream_window_sums(_accepted_feed(spark, tables_dir))
 
 
-def _recomputed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _recomputed(spark: SparkSession, tables_dir: str, representative: bool = True) -> DataFrame:
     archive = spread(read_table(spark, tables_dir, "trade_archive"))
     accepted = parse_lines(archive).filter(F.col("accepted"))
-    return corrections.recompute(accepted)
+    return corrections.recompute(accepted, representative=representative)
 
 
 def batch_recompute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,13 +222,13 @@ def compact_stream_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    compacted = corrections.compact(_stream_sums(spark, tables_dir))
-    return corrections.corrected(compacted, _recomputed(spark, tables_dir), CORRECTION_CUTOFF)
+    compacted = corrections.compact(_stream_sums(spark, tables_dir), count_batches=False)
+    return corrections.corrected(compacted, _recomputed(spark, tables_dir, representative=False), CORRECTION_CUTOFF)
 
 
 def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    compacted = corrections.compact(_stream_sums(spark, tables_dir))
-    return corrections.reconcile(compacted, _recomputed(spark, tables_dir))
+    compacted = corrections.compact(_stream_sums(spark, tables_dir), count_batches=False)
+    return corrections.reconcile(compacted, _recomputed(spark, tables_dir, representative=False))
 
 
 # --- load tests -----------------------------------------------------------------
