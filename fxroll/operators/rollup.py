@@ -146,7 +146,12 @@ def salt_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def rollup_by_key(trades: DataFrame, order_col: str = "line_id", group_cols: Sequence[str] = tuple(KEY)) -> DataFrame:
+def rollup_by_key(
+    trades: DataFrame,
+    order_col: str = "line_id",
+    group_cols: Sequence[str] = tuple(KEY),
+    buckets: int | None = None,
+) -> DataFrame:
     """Whole-table roll-up per key with the mean and the pairwise rate, in one pass over the input.
 
     Rows are shuffled once on (key, salt), the salt being a hash of the order
@@ -156,13 +161,18 @@ def rollup_by_key(trades: DataFrame, order_col: str = "line_id", group_cols: Seq
     ``PAIRWISE_TAIL`` rows are then gathered into the rate tail. The parts of
     a key are merged at the end: sums added, earliest representative kept,
     tails combined into the key's latest rates.
+
+    ``buckets`` (default: the session's shuffle partitions) is how many parts
+    a key may be split into; it bounds both the work of a hot key's largest
+    part and the number of partials merged per key.
     """
     group_cols = list(group_cols)
+    buckets = buckets or salt_buckets(trades)
     part = [*group_cols, "_salt"]
     latest_first = Window.partitionBy(*part).orderBy(F.col(order_col).desc())
     whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     salted = trades.select(*group_cols, order_col, "amountSell", "amountBuy", "rate", "userId", "timePlaced").withColumn(
-        "_salt", F.pmod(F.xxhash64(order_col), F.lit(salt_buckets(trades)))
+        "_salt", F.pmod(F.xxhash64(order_col), F.lit(buckets))
     )
     ranked = salted.select(
         *part,
