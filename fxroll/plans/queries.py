@@ -126,16 +126,21 @@ def batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feedhealth.batch_sizes(parse_lines(_feed(spark, tables_dir)))
 
 
+def _raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed as stored; queries that do not parse lines need no extra spreading."""
+    return read_table(spark, tables_dir, "trade_feed")
+
+
 def feed_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feedhealth.feed_replays(_feed(spark, tables_dir))
+    return feedhealth.feed_replays(_raw_feed(spark, tables_dir))
 
 
 def archive_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feedhealth.archive_coverage(_feed(spark, tables_dir), read_table(spark, tables_dir, "trade_archive"))
+    return feedhealth.archive_coverage(_raw_feed(spark, tables_dir), read_table(spark, tables_dir, "trade_archive"))
 
 
 def feed_gap_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feedhealth.feed_gap_lines(_feed(spark, tables_dir), read_table(spark, tables_dir, "trade_archive"))
+    return feedhealth.feed_gap_lines(_raw_feed(spark, tables_dir), read_table(spark, tables_dir, "trade_archive"))
 
 
 # --- stored results -----------------------------------------------------------
