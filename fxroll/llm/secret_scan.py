@@ -124,10 +124,9 @@ def mask_secrets(found: DataFrame, text: str = "text", mask: str = "[secret]") -
 
     @F.udf("string")
     def masked(value, spans):
-        return mask.join(value[s:e] for s, e in _kept(len(value), spans))
+        return mask.join(value[s:e] for s, e in _kept(len(value), spans)) if spans else value
 
-    touched = F.size("secrets.all") > 0
-    return found.withColumn(text, F.when(touched, masked(F.col(text), F.col("secrets.all"))).otherwise(F.col(text)))
+    return found.withColumn(text, masked(F.col(text), F.col("secrets.all")))
 
 
 def _kept(length: int, spans: list[Span]) -> list[tuple[int, int]]:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 #: Vectors of a shard and queries of a block, on average at most.
 SHARD = 4096
 DEGREE = 24
-BUILD_BEAM = 48
-SEARCH_BEAM = 96
+BUILD_BEAM = 64
+SEARCH_BEAM = 160
 #: How much nearer, in distance, a kept neighbour must be for a candidate to go.
 RELAX = 1.2
 _STEP = 512
