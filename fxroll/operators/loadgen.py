@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxroll.functions.timeparse import MONTH_NAMES
+from fxroll.operators.rollup import amounts, mean_rate, measure_aggs
 
 # The timePlaced value inside a template: prefix up to the opening quote, the value, the rest.
 _TIME_VALUE = r'^(.*?"timePlaced"\s*:\s*")([^"]*)(".*)$'
@@ -72,7 +73,7 @@ def second_lines(plans: DataFrame, partitions: int | None = None) -> DataFrame:
     # parsing, so they must not be coalesced into a handful of tasks.
     if not partitions:
         partitions = int(plans.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    per_second = plan_seconds(plans).repartition(partitions, "plan_id", "second")
+    per_second = plan_seconds(plans.filter("copies_per_second > 0")).repartition(partitions, "plan_id", "second")
     value = F.when(
         F.col("_has_time"), F.concat(F.col("_head"), trade_time_text(F.col("second")), F.col("_tail"))
     ).otherwise(F.col("template"))
@@ -89,32 +90,7 @@ def expand_trades(plans: DataFrame, partitions: int | None = None) -> DataFrame:
     )
 
 
-def load_rollup(parsed_second_lines: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Per-second roll-up of expanded load lines, counting each identical copy.
-
-    Every copy of a second's line parses the same way, so each distinct line
-    is validated once and weighted by its number of copies; the figures equal
-    those of parsing every copy.
-    """
-    accepted = parsed_second_lines.filter(F.col("accepted"))
-    copies = F.col("copies").cast("decimal(10,0)")
-
-    def weighted(c: str) -> Column:
-        return F.sum(F.col(c).try_cast("decimal(24,12)") * copies)
-
-    return (
-        accepted.groupBy(*group_cols)
-        .agg(
-            F.sum("copies").cast("long").alias("tradeCount"),
-            weighted("amountSell").alias("_sell"),
-            weighted("amountBuy").alias("_buy"),
-            weighted("rate").alias("_rate"),
-        )
-        .select(
-            *group_cols,
-            "tradeCount",
-            F.col("_sell").cast("double").alias("amountSell"),
-            F.col("_buy").cast("double").alias("amountBuy"),
-            (F.col("_rate").cast("double") / F.col("tradeCount")).alias("meanRate"),
-        )
-    )
+def load_rollup(parsed_lines: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Per-second roll-up of the accepted lines among parsed load lines."""
+    summed = parsed_lines.filter("accepted").groupBy(*group_cols).agg(*measure_aggs())
+    return summed.select(*group_cols, "tradeCount", *amounts(), mean_rate())

@@ -99,7 +99,7 @@ def rate_consistency(accepted: DataFrame, tolerance: float = 0.005) -> DataFrame
 
     Trades lacking a measure (0.0) cannot be checked and are counted apart.
     """
-    checkable = (F.col("amountSell") != 0) & (F.col("rate") != 0)
+    checkable = (F.col("amountSell") != 0) & (F.col("amountBuy") != 0) & (F.col("rate") != 0)
     implied = F.col("amountBuy") / F.col("amountSell")
     off = checkable & (F.abs(implied / F.col("rate") - 1) > tolerance)
     return accepted.groupBy("originatingCountry", "currencyFrom", "currencyTo").agg(

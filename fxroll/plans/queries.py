@@ -245,7 +245,7 @@ def expand_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_test_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expanded load-plan lines parsed and rolled up per second and key."""
-    lines = loadgen.second_lines(read_table(spark, tables_dir, "load_plans"))
+    lines = loadgen.expand_trades(read_table(spark, tables_dir, "load_plans"))
     return loadgen.load_rollup(parse_lines(lines), ["second", *KEY])
 
 

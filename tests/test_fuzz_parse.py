@@ -15,13 +15,13 @@ from fxroll.functions.parse import parse_lines
 FIELDS = ["userId", "currencyFrom", "currencyTo", "amountSell", "amountBuy", "rate", "timePlaced", "originatingCountry"]
 
 texts = st.one_of(
-    st.sampled_from(["EUR", "GBP", "", " ", "fr", "É", "u1", "134256"]),
+    st.sampled_from(["EUR", "GBP", "", " ", "fr", "É", "u1", "880417"]),
     st.text(alphabet=st.characters(codec="utf-8", exclude_categories=["Cs"]), max_size=6),
 )
 numbers = st.one_of(
     st.integers(-10**6, 10**6).map(str),
     st.floats(-1e6, 1e6, allow_nan=False).map(lambda x: repr(x)),
-    st.sampled_from(["1000.0", "747.10", "1e3", "-0.5", "0"]),
+    st.sampled_from(["1000.0", "912.24", "1e3", "-0.5", "0"]),
 )
 times = st.one_of(
     st.sampled_from(["04-MAY-26 10:00:00", "4-may-26 9:5:3", "04-05-2026 10:00:00", "31-FEB-26 10:00:00",

@@ -12,13 +12,13 @@ UTC = dt.timezone.utc
 
 # A made-up trade line in the feed's format; each case below changes one thing.
 BASE = {
-    "userId": '"134256"',
+    "userId": '"880417"',
     "currencyFrom": '"EUR"',
     "currencyTo": '"GBP"',
-    "amountSell": "1000",
-    "amountBuy": "747.10",
-    "rate": "0.7471",
-    "timePlaced": '"14-JAN-15 10:27:44"',
+    "amountSell": "2400",
+    "amountBuy": "912.24",
+    "rate": "0.3801",
+    "timePlaced": '"09-SEP-21 16:05:38"',
     "originatingCountry": '"FR"',
 }
 
@@ -41,20 +41,20 @@ CASES = [
     (line(userId="null"), "missing_field"),
     (line(timePlaced=None), "missing_field"),
     (line(userId='""'), None),
-    (line(userId="134256"), None),
+    (line(userId="880417"), None),
     (line(currencyFrom='""'), "empty_key"),
     (line(currencyTo='" "'), None),
     (line(originatingCountry='"fr"'), None),
-    (line(timePlaced='"14-01-15 10:27:44"'), None),
-    (line(timePlaced='"4-JAN-15 1:2:3"'), None),
-    (line(timePlaced='"14-JAN-2015 10:27:44"'), None),
-    (line(timePlaced='"14-Jan-15 10:27:44"'), None),
-    (line(timePlaced='"31-FEB-15 10:27:44"'), "bad_time"),
-    (line(timePlaced='"14-JAN-15 25:00:00"'), "bad_time"),
-    (line(timePlaced='"14-JAN-15 10:27:60"'), "bad_time"),
+    (line(timePlaced='"09-09-21 16:05:38"'), None),
+    (line(timePlaced='"9-SEP-21 1:2:3"'), None),
+    (line(timePlaced='"09-SEP-2021 16:05:38"'), None),
+    (line(timePlaced='"09-Sep-21 16:05:38"'), None),
+    (line(timePlaced='"31-FEB-21 16:05:38"'), "bad_time"),
+    (line(timePlaced='"09-SEP-21 25:00:00"'), "bad_time"),
+    (line(timePlaced='"09-SEP-21 16:05:60"'), "bad_time"),
     (line(timePlaced='""'), "bad_time"),
-    (line(timePlaced="1421231264000"), "bad_time"),
-    (line(timePlaced='"2015-01-14T10:27:44Z"'), "bad_time"),
+    (line(timePlaced="1631203538000"), "bad_time"),
+    (line(timePlaced='"2021-09-09T16:05:38Z"'), "bad_time"),
     ("", "malformed"),
     ("null", "malformed"),
     ('{"userId":"1","currencyFrom"', "malformed"),
@@ -71,6 +71,7 @@ CASES = [
     (line(currencyTo="null", amountSell='"x"'), "missing_field"),
     (line(currencyTo='""', amountSell='"x"'), "empty_key"),
     (line(amountSell='"x"', timePlaced='"bad"'), "bad_amount"),
+    (line(timePlaced='"09-SEP-21 16:05:38\\n"'), "bad_time"),
 ]
 
 
@@ -92,11 +93,11 @@ def test_reason(parsed_cases, i):
 
 def test_accepted_fields(parsed_cases):
     row = parsed_cases[0]
-    assert (row.userId, row.currencyFrom, row.currencyTo, row.originatingCountry) == ("134256", "EUR", "GBP", "FR")
-    assert (row.amountSell, row.amountBuy, row.rate) == (1000.0, 747.1, 0.7471)
-    assert row.timePlaced.replace(tzinfo=UTC) == dt.datetime(2015, 1, 14, 10, 27, 44, tzinfo=UTC)
+    assert (row.userId, row.currencyFrom, row.currencyTo, row.originatingCountry) == ("880417", "EUR", "GBP", "FR")
+    assert (row.amountSell, row.amountBuy, row.rate) == (2400.0, 912.24, 0.3801)
+    assert row.timePlaced.replace(tzinfo=UTC) == dt.datetime(2021, 9, 9, 16, 5, 38, tzinfo=UTC)
     assert parsed_cases[7].rate == 0.0
-    assert parsed_cases[11].userId == "134256"
+    assert parsed_cases[11].userId == "880417"
     assert parsed_cases[13].currencyTo == " "
     assert parsed_cases[35].currencyFrom == "éUR"
 
@@ -138,8 +139,8 @@ def test_time_does_not_depend_on_session_zone(spark):
         millis = parse_lines(df).selectExpr("unix_millis(timePlaced) AS m").first().m
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert millis == 1421231264000
-    assert before.replace(tzinfo=UTC).timestamp() * 1000 == 1421231264000
+    assert millis == 1631203538000
+    assert before.replace(tzinfo=UTC).timestamp() * 1000 == 1631203538000
 
 
 def test_plan_parses_once_and_has_no_python(spark, small):
