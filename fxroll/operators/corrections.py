@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxroll.functions.timeparse import floor_seconds
-from fxroll.operators.rollup import measure_aggs, representative_agg
+from fxroll.operators.rollup import combined, measure_aggs, merged_sum, representative_agg, total
 from fxroll.schema import KEY
 
 WINDOW_SECONDS = 300
@@ -40,9 +40,9 @@ def window_figures(sums: DataFrame, by: list[str]) -> DataFrame:
     return sums.select(
         *by,
         "tradeCount",
-        F.col("_sellSum").cast("double").alias("amountSell"),
-        F.col("_buySum").cast("double").alias("amountBuy"),
-        F.col("_rateSum").cast("double").alias("rateSum"),
+        total("_sellSum").alias("amountSell"),
+        total("_buySum").alias("amountBuy"),
+        total("_rateSum").alias("rateSum"),
     )
 
 
@@ -54,9 +54,9 @@ def compact(stream_sums: DataFrame, count_batches: bool = True) -> DataFrame:
     """
     aggs = [
         F.sum("tradeCount").alias("tradeCount"),
-        F.sum("_sellSum").alias("_sellSum"),
-        F.sum("_buySum").alias("_buySum"),
-        F.sum("_rateSum").alias("_rateSum"),
+        merged_sum("_sellSum"),
+        merged_sum("_buySum"),
+        merged_sum("_rateSum"),
     ]
     if count_batches:
         aggs.append(F.countDistinct("batch_time").alias("batches"))
@@ -67,10 +67,10 @@ def compacted_figures(compacted: DataFrame) -> DataFrame:
     return compacted.select(
         *WINDOW,
         "tradeCount",
-        F.col("_sellSum").cast("double").alias("amountSell"),
-        F.col("_buySum").cast("double").alias("amountBuy"),
-        F.col("_rateSum").cast("double").alias("rateSum"),
-        (F.col("_rateSum").cast("double") / F.col("tradeCount")).alias("meanRate"),
+        total("_sellSum").alias("amountSell"),
+        total("_buySum").alias("amountBuy"),
+        total("_rateSum").alias("rateSum"),
+        (total("_rateSum") / F.col("tradeCount")).alias("meanRate"),
         "batches",
     )
 
@@ -95,10 +95,10 @@ def recomputed_figures(recomputed: DataFrame, seconds: int = WINDOW_SECONDS) ->
         (F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")).alias("window_end"),
         *KEY,
         "tradeCount",
-        F.col("_sellSum").cast("double").alias("amountSell"),
-        F.col("_buySum").cast("double").alias("amountBuy"),
-        F.col("_rateSum").cast("double").alias("rateSum"),
-        (F.col("_rateSum").cast("double") / F.col("tradeCount")).alias("meanRate"),
+        total("_sellSum").alias("amountSell"),
+        total("_buySum").alias("amountBuy"),
+        total("_rateSum").alias("rateSum"),
+        (total("_rateSum") / F.col("tradeCount")).alias("meanRate"),
         F.col("_rep.userId").alias("userId"),
         F.col("_rep.timePlaced").alias("timePlaced"),
     )
@@ -122,9 +122,9 @@ def corrected(compacted: DataFrame, recomputed: DataFrame, cutoff: dt.datetime,
     return served.select(
         *WINDOW,
         "tradeCount",
-        F.col("_sellSum").cast("double").alias("amountSell"),
-        F.col("_buySum").cast("double").alias("amountBuy"),
-        (F.col("_rateSum").cast("double") / F.col("tradeCount")).alias("meanRate"),
+        total("_sellSum").alias("amountSell"),
+        total("_buySum").alias("amountBuy"),
+        (total("_rateSum") / F.col("tradeCount")).alias("meanRate"),
         "source",
     )
 
@@ -134,46 +134,19 @@ def reconcile(compacted: DataFrame, recomputed: DataFrame) -> DataFrame:
     s = compacted.select(*WINDOW, F.col("tradeCount").alias("sc"), F.col("_sellSum").alias("ss"), F.col("_buySum").alias("sb"))
     b = recomputed.select(*WINDOW, F.col("tradeCount").alias("bc"), F.col("_sellSum").alias("bs"), F.col("_buySum").alias("bb"))
     j = s.join(b, WINDOW, "full_outer")
-    zero = F.lit(0).cast("decimal(1,0)")
     status = (
         F.when(F.col("bc").isNull(), F.lit("stream_only"))
         .when(F.col("sc").isNull(), F.lit("batch_only"))
         .when((F.col("sc") == F.col("bc")) & (F.col("ss") == F.col("bs")) & (F.col("sb") == F.col("bb")), F.lit("match"))
         .otherwise(F.lit("differs"))
     )
-    return j.select(
+    return j.withColumn("_delta", combined("bs", "ss", "-")).select(
         *WINDOW,
         F.col("sc").alias("streamCount"),
         F.col("bc").alias("batchCount"),
-        F.col("ss").cast("double").alias("streamAmountSell"),
-        F.col("bs").cast("double").alias("batchAmountSell"),
+        total("ss").alias("streamAmountSell"),
+        total("bs").alias("batchAmountSell"),
         (F.coalesce(F.col("bc"), F.lit(0)) - F.coalesce(F.col("sc"), F.lit(0))).cast("long").alias("deltaCount"),
-        (F.coalesce(F.col("bs"), zero) - F.coalesce(F.col("ss"), zero)).cast("double").alias("deltaAmountSell"),
+        total("_delta").alias("deltaAmountSell"),
         status.alias("status"),
     )
-
-
-def with_day(rows: DataFrame, time_col: str = "window_start") -> DataFrame:
-    return rows.withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds(F.col(time_col)) / 86400).cast("int")))
-
-
-def compacted_days(stream_sums: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
-    """Compacted rows (one per window and key) of the given placement days, with a ``day`` column."""
-    rows = with_day(compact(stream_sums))
-    if days is not None:
-        rows = rows.filter(F.col("day").isin(days))
-    return rows
-
-
-def windows_view(stream_sums: DataFrame, compacted: DataFrame | None) -> DataFrame:
-    """Per window and key: compacted rows for compacted days, merged per-second rows for the rest.
-
-    A compacted day supersedes its per-second rows, so readers see each
-    window once whichever form holds it.
-    """
-    live = compact(stream_sums)
-    if compacted is None:
-        return live
-    done = compacted.select("day").distinct()
-    pending = with_day(live).join(done, "day", "left_anti").drop("day")
-    return compacted.drop("day").unionByName(pending)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxroll.functions.numbers import number_from_text
 from fxroll.functions.timeparse import floor_seconds
-from fxroll.operators.rollup import exact
+from fxroll.operators.rollup import exact_sum, mean_rate, total
 from fxroll.schema import KEY, STREAM_INDEX
 
 LOCATION_COLUMNS = ["country_name", "latitude", "longitude"]
@@ -64,9 +64,9 @@ def hourly_country_flows(accepted: DataFrame) -> DataFrame:
     return (
         accepted.withColumn("hour_start", floor_seconds(F.col("timePlaced"), 3600))
         .groupBy("hour_start", "originatingCountry", "currencyFrom")
-        .agg(F.count(F.lit(1)).alias("tradeCount"), F.sum(exact("amountSell")).alias("_sell"))
+        .agg(F.count(F.lit(1)).alias("tradeCount"), exact_sum("amountSell", "_sell"))
         .select("hour_start", "originatingCountry", "currencyFrom", "tradeCount",
-                F.col("_sell").cast("double").alias("amountSell"))
+                total("_sell").alias("amountSell"))
     )
 
 
@@ -82,12 +82,12 @@ def pair_rate_windows(accepted: DataFrame, seconds: int = 300) -> DataFrame:
             F.count(F.lit(1)).alias("tradeCount"),
             F.min("rate").alias("minRate"),
             F.max("rate").alias("maxRate"),
-            F.sum(exact("rate")).alias("_rateSum"),
+            exact_sum("rate", "_rateSum"),
             F.max_by("rate", F.struct("timePlaced", "line_id")).alias("lastRate"),
         )
         .select(
             "window_start", "currencyFrom", "currencyTo", "tradeCount", "minRate", "maxRate",
-            (F.col("_rateSum").cast("double") / F.col("tradeCount")).alias("meanRate"), "lastRate",
+            mean_rate(), "lastRate",
         )
     )
 

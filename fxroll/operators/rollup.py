@@ -19,23 +19,68 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxroll.schema import KEY, MONEY
+from fxroll.schema import KEY
 
 PAIRWISE_TAIL = 64
 
+#: Rates kept where the fold must equal that over all rates: older ones weigh less than 2**-127.
+FULL_TAIL = 128
 
-def exact(col: str) -> Column:
-    """``col`` as an exact decimal; a value too large for it (or NaN) becomes null instead of failing the job."""
-    return F.col(col).try_cast(MONEY)
+#: The parts of an exact sum, and the types in which two of them are combined.
+SUM_PARTS = {"plain": "DECIMAL(37,12)", "fine": "DECIMAL(37,24)", "large": "DECIMAL(37,0)", "rest": "DOUBLE"}
+
+
+def exact_sum(value: str, name: str) -> Column:
+    """The sum of the double column ``value`` as a struct of parts that add without drift.
+
+    ``plain`` takes values with up to 12 decimals, ``fine`` longer fractions
+    down to 24 decimals and ``large`` whole numbers from 1e16 to 1e28, each as
+    a decimal. Only values that none of them holds go to the double ``rest``.
+    The parts merge with :func:`merged_sum`; :func:`total` reads the sum. NaN
+    counts as null, and the sum of nulls alone is null.
+    """
+    plain, fine = f"try_cast({value} AS DECIMAL(28,12))", f"try_cast({value} AS DECIMAL(28,24))"
+    size = f"abs({value})"
+    # A double has at most 17 digits, so from 1e4 on 12 decimals always do.
+    is_plain = f"{size} < 1e16D AND ({size} >= 1e4D OR CAST({plain} AS DOUBLE) = {value})"
+    is_fine = f"{size} < 1e4D AND CAST({plain} AS DOUBLE) != {value} AND CAST({fine} AS DOUBLE) = {value}"
+    is_large = f"{size} >= 1e16D AND {size} < 1e28D"
+    is_rest = f"({size} >= 1e28D AND NOT isnan({value})) OR ({size} < 1e4D AND CAST({plain} AS DOUBLE) != {value} AND CAST({fine} AS DOUBLE) != {value})"
+    return F.expr(
+        f"struct(sum(CASE WHEN {is_plain} THEN {plain} WHEN {value} IS NOT NULL AND NOT isnan({value}) THEN 0 END) AS plain, "
+        f"coalesce(sum(CASE WHEN {is_fine} THEN {fine} END), 0) AS fine, "
+        f"coalesce(sum(CASE WHEN {is_large} THEN try_cast({value} AS DECIMAL(28,0)) END), 0) AS large, "
+        f"coalesce(sum(CASE WHEN {is_rest} THEN {value} END), 0D) AS rest)"
+    ).alias(name)
+
+
+def merged_sum(name: str) -> Column:
+    """Several exact sums of the column ``name`` added up."""
+    return F.struct(*[F.sum(f"{name}.{part}").alias(part) for part in SUM_PARTS]).alias(name)
+
+
+def combined(a: str, b: str, sign: str = "+") -> Column:
+    """The exact sum ``a`` plus (or minus) ``b``; a missing one counts as 0."""
+
+    def part(name: str, kind: str) -> str:
+        return f"CAST(coalesce({a}.{name}, 0) AS {kind}) {sign} CAST(coalesce({b}.{name}, 0) AS {kind}) AS {name}"
+
+    # One digit less than the sums have, so that the result keeps all decimals.
+    return F.expr(f"struct({', '.join(part(name, kind) for name, kind in SUM_PARTS.items())})")
+
+
+def total(name: str) -> Column:
+    """An exact sum as a double."""
+    return F.expr(" + ".join(f"CAST({name}.{part} AS DOUBLE)" for part in SUM_PARTS))
 
 
 def measure_aggs(rate_range: bool = False) -> list[Column]:
     """Partial-aggregatable measures: count and exact sums."""
     aggs = [
         F.count(F.lit(1)).alias("tradeCount"),
-        F.sum(exact("amountSell")).alias("_sellSum"),
-        F.sum(exact("amountBuy")).alias("_buySum"),
-        F.sum(exact("rate")).alias("_rateSum"),
+        exact_sum("amountSell", "_sellSum"),
+        exact_sum("amountBuy", "_buySum"),
+        exact_sum("rate", "_rateSum"),
     ]
     if rate_range:
         aggs += [F.min("rate").alias("minRate"), F.max("rate").alias("maxRate")]
@@ -49,17 +94,17 @@ def representative_agg(order_col: str) -> Column:
 
 def amounts() -> list[Column]:
     return [
-        F.col("_sellSum").cast("double").alias("amountSell"),
-        F.col("_buySum").cast("double").alias("amountBuy"),
+        total("_sellSum").alias("amountSell"),
+        total("_buySum").alias("amountBuy"),
     ]
 
 
 def mean_rate() -> Column:
-    return (F.col("_rateSum").cast("double") / F.col("tradeCount")).alias("meanRate")
+    return (total("_rateSum") / F.col("tradeCount")).alias("meanRate")
 
 
 def rate_sum() -> Column:
-    return F.col("_rateSum").cast("double").alias("rateSum")
+    return total("_rateSum").alias("rateSum")
 
 
 def rate_tails(
@@ -141,75 +186,17 @@ def rollup(
     return grouped.select(*cols)
 
 
-def salt_buckets(df: DataFrame) -> int:
-    """Salt buckets for splitting a hot key: one per shuffle partition of the session."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
+def rollup_by_key(trades: DataFrame, order_col: str = "line_id", group_cols: Sequence[str] = tuple(KEY)) -> DataFrame:
+    """Whole-table roll-up per key with the mean and the pairwise rate.
 
-def rollup_by_key(
-    trades: DataFrame,
-    order_col: str = "line_id",
-    group_cols: Sequence[str] = tuple(KEY),
-    buckets: int | None = None,
-) -> DataFrame:
-    """Whole-table roll-up per key with the mean and the pairwise rate, in one pass over the input.
-
-    Rows are shuffled once on (key, salt), the salt being a hash of the order
-    column, so a hot key is split over many tasks. One window over each
-    (key, salt) part, latest first, yields the row number, the count and
-    decimal sums over the whole part and its earliest trade; the latest
-    ``PAIRWISE_TAIL`` rows are then gathered into the rate tail. The parts of
-    a key are merged at the end: sums added, earliest representative kept,
-    tails combined into the key's latest rates.
-
-    ``buckets`` (default: the session's shuffle partitions) is how many parts
-    a key may be split into; it bounds both the work of a hot key's largest
-    part and the number of partials merged per key.
+    Sums and rate tails are both cut down to a few rows per key before their
+    shuffle, so what is shuffled grows with the keys and not with the trades,
+    and a hot key needs no splitting. The price is a second read of ``trades``.
     """
-    group_cols = list(group_cols)
-    buckets = buckets or salt_buckets(trades)
-    part = [*group_cols, "_salt"]
-    latest_first = Window.partitionBy(*part).orderBy(F.col(order_col).desc())
-    whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    salted = trades.select(*group_cols, order_col, "amountSell", "amountBuy", "rate", "userId", "timePlaced").withColumn(
-        "_salt", F.pmod(F.xxhash64(order_col), F.lit(buckets))
-    )
-    ranked = salted.select(
-        *part,
-        F.row_number().over(latest_first).alias("_rn"),
-        F.count(F.lit(1)).over(whole).alias("_n"),
-        F.sum(exact("amountSell")).over(whole).alias("_sell"),
-        F.sum(exact("amountBuy")).over(whole).alias("_buy"),
-        F.sum(exact("rate")).over(whole).alias("_rsum"),
-        F.last(F.struct(F.col(order_col).alias("o"), "userId", "timePlaced")).over(whole).alias("_first"),
-        F.struct(F.col(order_col).alias("o"), F.col("rate").alias("r")).alias("_pair"),
-    )
-    parts = (
-        ranked.filter(F.col("_rn") <= PAIRWISE_TAIL)
-        .groupBy(*part)
-        .agg(
-            F.max("_n").alias("tradeCount"),
-            F.max("_sell").alias("_sellSum"),
-            F.max("_buy").alias("_buySum"),
-            F.max("_rsum").alias("_rateSum"),
-            F.collect_list(F.struct("_pair", "_first")).alias("_items"),
-        )
-        .select(
-            *part,
-            "tradeCount",
-            "_sellSum",
-            "_buySum",
-            "_rateSum",
-            F.col("_items")[0]["_first"].alias("_rep"),
-            F.array_sort(F.transform("_items", lambda x: x["_pair"])).alias("_tail"),
-        )
-    )
-    merged = merge_partials(parts, group_cols, pairwise=True)
-    return merged.select(
+    return batch_partials(trades, group_cols, order_col, pairwise=True).select(
         *group_cols,
         "tradeCount",
-        F.col("_sellSum").cast("double").alias("amountSell"),
-        F.col("_buySum").cast("double").alias("amountBuy"),
+        *amounts(),
         mean_rate(),
         fold_tail(F.col("_tail")).alias("pairwiseRate"),
         F.col("_rep.userId").alias("userId"),
@@ -217,7 +204,9 @@ def rollup_by_key(
     )
 
 
-def batch_partials(accepted: DataFrame, group_cols: Sequence[str], order_col: str = "line_id", pairwise: bool = False) -> DataFrame:
+def batch_partials(
+    accepted: DataFrame, group_cols: Sequence[str], order_col: str = "line_id", pairwise: bool = False, tail: int = PAIRWISE_TAIL
+) -> DataFrame:
     """Mergeable per-group partial figures of one micro-batch.
 
     Decimal sums, the representative trade as ``_rep`` (order, userId,
@@ -230,18 +219,18 @@ def batch_partials(accepted: DataFrame, group_cols: Sequence[str], order_col: st
     base = accepted.groupBy(*group_cols).agg(*measure_aggs(), rep)
     if not pairwise:
         return base
-    return base.join(rate_tails(accepted, group_cols, order_col), list(group_cols), "inner")
+    return base.join(rate_tails(accepted, group_cols, order_col, tail=tail), list(group_cols), "inner")
 
 
-def merge_partials(partials: DataFrame, group_cols: Sequence[str], pairwise: bool = False) -> DataFrame:
+def merge_partials(partials: DataFrame, group_cols: Sequence[str], pairwise: bool = False, tail: int = PAIRWISE_TAIL) -> DataFrame:
     """Merge partial figures per group: sums added, earliest representative kept."""
     aggs = [
         F.sum("tradeCount").alias("tradeCount"),
-        F.sum("_sellSum").alias("_sellSum"),
-        F.sum("_buySum").alias("_buySum"),
-        F.sum("_rateSum").alias("_rateSum"),
+        merged_sum("_sellSum"),
+        merged_sum("_buySum"),
+        merged_sum("_rateSum"),
         F.min("_rep").alias("_rep"),
     ]
     if pairwise:
-        aggs.append(merge_tails(F.collect_list("_tail")).alias("_tail"))
+        aggs.append(merge_tails(F.collect_list("_tail"), tail).alias("_tail"))
     return partials.groupBy(*group_cols).agg(*aggs)

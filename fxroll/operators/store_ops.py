@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxroll.functions.numbers import number_from_text
-from fxroll.schema import BATCH_INDEX, DOC_FIELDS, KEY, MONEY, STREAM_INDEX
+from fxroll.operators.rollup import exact_sum, total
+from fxroll.schema import BATCH_INDEX, DOC_FIELDS, KEY, STREAM_INDEX
 
 PAGE_SIZE = 1000
 
@@ -50,11 +51,11 @@ def deduplicated(docs: DataFrame) -> DataFrame:
 
 def result_totals(docs: DataFrame) -> DataFrame:
     """Per result set: documents, and the sums of rate and amountBuy read from text."""
-    return docs.groupBy("index_name").agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.sum(number_from_text(F.col("rate")).try_cast(MONEY)).cast("double").alias("rateSum"),
-        F.sum(number_from_text(F.col("amountBuy")).try_cast(MONEY)).cast("double").alias("amountBuySum"),
+    numbers = docs.select("index_name", *[number_from_text(F.col(c)).alias(c) for c in ["rate", "amountBuy"]])
+    sums = numbers.groupBy("index_name").agg(
+        F.count(F.lit(1)).alias("hits"), exact_sum("rate", "_rate"), exact_sum("amountBuy", "_buy")
     )
+    return sums.select("index_name", "hits", total("_rate").alias("rateSum"), total("_buy").alias("amountBuySum"))
 
 
 def browse(docs: DataFrame, index_name: str = STREAM_INDEX, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -294,7 +294,7 @@ def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rollup_unique_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_dir(spark, "rollup_unique_lines")
     q = jobs.start_unique_line_rollup(
-        _feed_as_stream(spark, tables_dir), f"{work}/result", f"{work}/checkpoint", available_now=True
+        _feed_as_stream(spark, tables_dir), f"{work}/result", f"{work}/seen", f"{work}/checkpoint", available_now=True
     )
     q.awaitTermination()
     return jobs.read_second_sums(spark, f"{work}/result")

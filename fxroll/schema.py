@@ -28,9 +28,6 @@ REASONS = ["malformed", "missing_field", "empty_key", "bad_amount", "bad_time"]
 STREAM_INDEX = "fx_stream_results"
 BATCH_INDEX = "fx_batch_results"
 
-# Exact money arithmetic: amounts are summed as decimals, never as doubles.
-MONEY = T.DecimalType(38, 12)
-
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),

@@ -82,11 +82,10 @@ def write_expected_file(lines: DataFrame, path: str) -> None:
 def write_served(served: DataFrame, path: str) -> None:
     """Write served window figures partitioned by placement day.
 
-    Dynamic partition overwrite replaces exactly the days being written, so a
-    rerun with the same inputs gives the same table and corrected windows are
-    replaced whole.
+    ``served`` holds every window, so the whole table is replaced: a day that
+    has no rows any more disappears too.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window_start")) / 86400).cast("int"))
-    served.withColumn("day", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    served.withColumn("day", day).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "day"
     ).parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from fxroll.operators import corrections
+from fxroll.operators.rollup import merged_sum
 from fxroll.plans import queries as q
 from fxroll.sources.tables import read_table
 
@@ -15,8 +16,8 @@ UTC = dt.timezone.utc
 def test_compaction_keeps_totals(spark, odd):
     sums = q._stream_sums(spark, odd)
     compacted = corrections.compact(sums)
-    a = sums.agg(F.sum("tradeCount"), F.sum("_sellSum"), F.sum("_rateSum")).first()
-    b = compacted.agg(F.sum("tradeCount"), F.sum("_sellSum"), F.sum("_rateSum")).first()
+    a = sums.agg(F.sum("tradeCount"), merged_sum("_sellSum"), merged_sum("_rateSum")).first()
+    b = compacted.agg(F.sum("tradeCount"), merged_sum("_sellSum"), merged_sum("_rateSum")).first()
     assert tuple(a) == tuple(b)
 
 
@@ -59,18 +60,23 @@ def test_reconcile_statuses(spark, odd):
     assert {r.status for r in rows} <= {"stream_only", "batch_only", "match", "differs"}
 
 
-def test_compacted_days_supersede_seconds(spark, odd, scratch_dir):
+def test_compaction_keeps_late_trades(spark, odd, scratch_dir):
     from fxroll.functions.parse import parse_lines
     from fxroll.streaming import jobs
 
-    feed = read_table(spark, odd, "trade_feed")
-    work = scratch_dir
-    sums = corrections.stream_window_sums(parse_lines(feed).filter("accepted"))
-    jobs.write_batch(sums, f"{work}/r", 0)
-    before = jobs.read_windows(spark, f"{work}/r")
-    day = dt.date(2026, 5, 4)
-    jobs.compact_window_results(spark, f"{work}/r", f"{work}/c", [day])
-    jobs.compact_window_results(spark, f"{work}/r", f"{work}/c", [day])
-    after = jobs.read_windows(spark, f"{work}/r", f"{work}/c")
-    cols = corrections.WINDOW + ["tradeCount", "_sellSum", "_rateSum"]
-    assert sorted(map(tuple, before.select(*cols).collect())) == sorted(map(tuple, after.select(*cols).collect()))
+    accepted = parse_lines(read_table(spark, odd, "trade_feed")).filter("accepted")
+    result, compacted = f"{scratch_dir}/r", f"{scratch_dir}/c"
+    cols = corrections.WINDOW + ["tradeCount", "_sellSum", "_buySum", "_rateSum"]
+
+    def figures(df):
+        return sorted(map(tuple, df.select(*cols).collect()))
+
+    # Trades of the same windows are spread over all micro-batches.
+    for batch in range(4):
+        jobs.write_batch(corrections.stream_window_sums(accepted.filter(F.col("line_id") % 4 == batch)), result, batch)
+        folded = jobs.compact_window_results(spark, result, compacted)
+        assert folded == batch - 1
+        assert jobs.compact_window_results(spark, result, compacted) == folded
+        assert figures(jobs.read_windows(spark, result, compacted)) == figures(jobs.read_windows(spark, result))
+    whole = corrections.compact(corrections.stream_window_sums(accepted.filter("line_id IS NOT NULL")))
+    assert figures(jobs.read_windows(spark, result, compacted)) == figures(whole)

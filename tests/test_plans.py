@@ -31,6 +31,10 @@ def test_verification_needs_one_aggregation_shuffle(spark, small):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_rollup_parses_once(spark, small):
-    optimized = q.rollup_trades(spark, small)._jdf.queryExecution().optimizedPlan().toString()
-    assert optimized.count("from_json(") == 1
+def test_rollup_shuffles_keys_not_trades(spark, small):
+    """Before the shuffles on the key, sums are partly aggregated and rates cut to the last of each key."""
+    plan = plan_of(q.rollup_trades(spark, small))
+    assert "partial_sum" in plan and "WindowGroupLimit" in plan and ", Partial" in plan
+    for part in plan.split("Exchange hashpartitioning(")[1:]:
+        below = part.splitlines()[1]
+        assert "Aggregate(" in below or "WindowGroupLimit" in below, below
