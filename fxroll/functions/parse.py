@@ -30,6 +30,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
+from fxroll.functions.numbers import as_written
 from fxroll.functions.timeparse import sql_string, time_from_parts_sql, time_parts_sql
 from fxroll.schema import KEY, MEASURES, TEXT_FIELDS, TRADE_FIELDS
 
@@ -181,7 +182,7 @@ def parse_lines(lines: DataFrame, value_col: str = "value", legacy_amount_sell:
         .selectExpr(*cols, *fact_cols, "_timePlaced", f"{reason} AS reason")
     )
     out = [*cols, "reason IS NULL AS accepted", "reason"]
-    out += [f"CASE WHEN reason IS NULL THEN _t_{n} END AS {n}" for n in TEXT_FIELDS]
+    out += [f"CASE WHEN reason IS NULL THEN {as_written(f'`{value_col}`', n, f'_t_{n}')} END AS {n}" for n in TEXT_FIELDS]
     out += [f"CASE WHEN reason IS NULL THEN _{m} END AS {m}" for m in MEASURES]
     out += ["CASE WHEN reason IS NULL THEN _timePlaced END AS timePlaced"]
     out += [

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fxroll.functions.numbers import as_written
 from fxroll.schema import DOC_FIELDS, STREAM_INDEX
 
 _LINE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in DOC_FIELDS])
@@ -44,7 +45,7 @@ def expected_documents(lines: DataFrame, strict: bool = False) -> DataFrame:
     extra or a missing field can never equal a stored document.
     """
     parsed = lines.select("line_no", F.from_json("value", _LINE_SCHEMA).alias("d"), "value")
-    cols = [F.col(f"d.{f}").alias(f) for f in DOC_FIELDS]
+    cols = [F.expr(as_written("value", f, f"d.{f}")).alias(f) for f in DOC_FIELDS]
     if strict:
         keys = F.array_join(F.array_sort(F.expr("json_object_keys(value)")), ",")
         cols.append(F.coalesce(keys, F.lit("")).alias("_keys"))

@@ -13,6 +13,15 @@ MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT",
 _TIME = re.compile(r"([0-9]{1,2})-([0-9]{1,2}|[A-Za-z]{3})-([0-9]{2}|[0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})")
 
 
+class Written(Decimal):
+    """A number that keeps the characters it was written with."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def _reject_constant(token):
     raise ValueError(token)
 
@@ -25,7 +34,7 @@ def _strict_object(text):
     if not stripped.startswith("{"):
         return None
     try:
-        return json.loads(stripped, parse_constant=_reject_constant, parse_float=Decimal, parse_int=int)
+        return json.loads(stripped, parse_constant=_reject_constant, parse_float=Written, parse_int=int)
     except (ValueError, RecursionError):
         return None
 
@@ -48,15 +57,15 @@ def parse_time(text):
 
 
 def _text(v):
-    """A field's text: strings as decoded, integers as digits, other numbers as Java renders the double."""
+    """A field's text: strings as decoded, numbers as written."""
     if isinstance(v, str):
         return v
     if isinstance(v, bool):
         return "true" if v else "false"
     if isinstance(v, int):
         return str(v)
-    if isinstance(v, Decimal):
-        return java_double(float(v))
+    if isinstance(v, Written):
+        return v.text
     return json.dumps(v, separators=(",", ":"), default=lambda d: java_double(float(d)))
 
 

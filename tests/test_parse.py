@@ -148,3 +148,9 @@ def test_plan_parses_once_and_has_no_python(spark, small):
     plan = parse_lines(feed).filter("accepted")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    ids = ["12.50", "1e3", "7", '"12.50"']
+    df = spark.createDataFrame([(i, line(userId=v)) for i, v in enumerate(ids)], "i int, value string")
+    assert [r.userId for r in parse_lines(df).orderBy("i").collect()] == ["12.50", "1e3", "7", "12.50"]

@@ -75,3 +75,12 @@ def test_failing_verdict_raises(spark):
     docs, lines = frames(spark, [line("A")], ["B"])
     with pytest.raises(verify.VerificationFailed):
         verify.assert_passed(verify.verify(docs, lines))
+
+
+def test_expected_numbers_stay_as_written(spark):
+    from fxroll.operators.verify import expected_documents
+
+    # Made-up expected lines.
+    lines = spark.createDataFrame([(1, '{"amountBuy": 747.10, "rate": "747.10", "timestamp": 5}')], "line_no int, value string")
+    row = expected_documents(lines).first()
+    assert (row.amountBuy, row.rate, row.timestamp, row.userId) == ("747.10", "747.10", "5", None)
