@@ -124,7 +124,11 @@ def _stages(value_col: str, legacy: bool) -> tuple[str, str, str, str, str]:
         f"THEN variant_get({_vfield('timePlaced')}, '$', 'string') END ELSE _f.timePlaced END"
     )
     if legacy:
-        sell = f"CASE WHEN {_v_kind('amountSell')} = 'BIGINT' THEN try_variant_get(_v, '$.amountSell', 'double') END"
+        # Integers beyond 64 bits are decimals or doubles in a VARIANT; their text tells them apart.
+        sell = (
+            f"CASE WHEN {_v_kind('amountSell')} = 'BIGINT' THEN try_variant_get(_v, '$.amountSell', 'double') "
+            f"WHEN {_v_is_number('amountSell')} AND _f.amountSell RLIKE '^-?[0-9]+$' THEN try_cast(_f.amountSell AS DOUBLE) END"
+        )
     else:
         sell = "_f.amountSell"
     checked = ["amountBuy", "rate"] if legacy else MEASURES

@@ -109,11 +109,11 @@ def test_rejected_rows_have_no_fields(parsed_cases):
 
 
 def test_legacy_amount_sell_keeps_integer_tokens_only(spark):
-    values = ["1000", "1000.0", "10.5", '"1000"', "null", "-5"]
+    values = ["1000", "1000.0", "10.5", '"1000"', "null", "-5", "10000000000000000000", "1e3", "1" + "0" * 40]
     rows = [(i, line(amountSell=v)) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "line_id long, value string")
     got = {r.line_id: r.amountSell for r in parse_lines(df, legacy_amount_sell=True).collect()}
-    assert got == {0: 1000.0, 1: 0.0, 2: 0.0, 3: 0.0, 4: 0.0, 5: -5.0}
+    assert got == {0: 1000.0, 1: 0.0, 2: 0.0, 3: 0.0, 4: 0.0, 5: -5.0, 6: 1e19, 7: 0.0, 8: 1e40}
 
 
 @pytest.mark.parametrize("folder", ["odd", "small"])
