@@ -151,15 +151,13 @@ def novel_spans(text: str, taken: list[Span], dictionary: bytes) -> list[Span]:
     return found
 
 
-def word_dictionary(docs: DataFrame, text: str = "text", rows: int = 2000, words: int = 6000) -> bytes:
+def word_dictionary(docs: DataFrame, text: str = "text", words: int = 6000) -> bytes:
     """The commonest words and identifiers of a corpus, most common last, to prime the compressor.
 
-    Counted over about ``rows`` rows drawn by a hash of their text.
+    A word counts once for each document that holds it, over all documents.
     """
-    total = docs.count()
-    drawn = docs.filter(F.pmod(F.xxhash64(text), F.lit(max(1, total // rows))) == 0)
     common = (
-        drawn.select(F.explode(F.array_distinct(F.split(text, r"[^\p{L}_]+"))).alias("word"))
+        docs.select(F.explode(F.array_distinct(F.split(text, r"[^\p{L}_]+"))).alias("word"))
         .filter(F.length("word").between(3, 40))
         .groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()
     )
