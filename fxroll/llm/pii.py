@@ -11,6 +11,7 @@ together.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import lru_cache
 
 import numpy as np
@@ -84,8 +85,11 @@ _TRIGGER = re.compile(r"[0-9@]|[\[(]at[\])]")
 _REACH = re.compile(r"(?:\S| (?=[0-9(+\[]|dot |at ))*")
 _CUES = {"tel": 0, "phone": 0, "call": 0, "mobile": 0, "fax": 0, "card": 1, "visa": 1, "credit": 1,
          "mail": 2, "email": 2, "contact": 2, "write": 2, "ip": 3, "host": 3, "server": 3}
+#: Tokens before a segment in which a cue counts.
+CUE_REACH = 6
 N_FEATURES = 33
-MAX_REACH = 200
+#: Tokens that are decoded at once, at most.
+STRETCH = 240
 _WORD = re.compile(r"[^\W_]*")
 
 
@@ -130,7 +134,7 @@ def _lattice(text: str) -> tuple[list[re.Match], list[tuple[int, int]], np.ndarr
             if seen and edge[j] and j - i >= 1:
                 segments.append((i, j))
                 row = np.zeros(N_FEATURES)
-                row[_features(text, t.start(), tokens[j].end(), cue if i - cue_at <= 6 else None)] = 1
+                row[_features(text, t.start(), tokens[j].end(), cue if i - cue_at <= CUE_REACH else None)] = 1
                 rows.append(row)
     return tokens, segments, np.array(rows).reshape(-1, N_FEATURES)
 
@@ -233,6 +237,27 @@ class SegmentField:
             at, y = i, before
         return found[::-1]
 
+    def decode_long(self, text: str) -> list[Span]:
+        """As ``decode``, in stretches of bounded length.
+
+        They overlap, so that each entity lies whole in one of them, with its cue.
+        """
+        edges = [t.start() for t in _TOKEN.finditer(text)]
+        found, first, free = [], 0, 0
+        while first + STRETCH < len(edges):
+            low = edges[first]
+            # What starts here or later may go on beyond the stretch; the next one decides it.
+            open_from = first + STRETCH - MAX_TOKENS
+            first = open_from - CUE_REACH - 1
+            for kind, s, e in self.decode(text[low : edges[open_from + MAX_TOKENS]]):
+                if free <= low + s < edges[open_from]:
+                    found.append((kind, low + s, low + e))
+                    free = low + e
+                    if free > edges[first]:
+                        first = min(first, bisect_left(edges, low + s))
+        low = edges[first] if edges else 0
+        return found + [(kind, low + s, low + e) for kind, s, e in self.decode(text[low:]) if low + s >= free]
+
 
 def labelled_examples(count: int = 350, seed: int = 7) -> list[tuple[str, list[Span]]]:
     """Labelled lines from made-up templates: entities in loose notation among look-alikes."""
@@ -301,10 +326,12 @@ def loose_spans(text: str, taken: list[Span], field: SegmentField) -> list[Span]
             start = max(at, m.start() - 40)
             while start > 0 and start < m.start() and text[start - 1].isalnum():
                 start += 1
-            end = min(high, _REACH.match(text, m.start(), min(high, m.start() + MAX_REACH)).end() + 1)
+            if start > 0 and text[start - 1].isalnum():  # a run too long for an entity
+                at = max(m.end(), _WORD.match(text, m.start(), high).end())
+                continue
+            end = min(high, _REACH.match(text, m.start(), high).end() + 1)
             end = _WORD.match(text, end, high).end()
-            if start == 0 or not text[start - 1].isalnum():  # else a run too long for an entity
-                found += [(kind, start + s, start + e) for kind, s, e in field.decode(text[start:end])]
+            found += [(kind, start + s, start + e) for kind, s, e in field.decode_long(text[start:end])]
             at = max(end, m.end())
     return found
 
