@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxroll.llm import byte_bpe, decontamination, language, ngram_join, pii, secret_scan, sharding, token_counts, url_filter, vector_graph
+from fxroll.llm import (
+    byte_bpe, decontamination, fill_in_middle, language, license_scan, ngram_join, pii, secret_scan, sharding, token_counts, url_filter,
+    vector_graph,
+)
 from fxroll.sources.tables import read_table, spread
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -99,3 +102,27 @@ def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Every page's URL allowed or blocked, by rule or by its wording."""
     pages = read_table(spark, tables, "pages").select("page_id", "url")
     return url_filter.filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def rearranged_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as fill-in-the-middle training sees it: form, lengths, and digests of output and restored text."""
+    docs = fill_in_middle.rearrange_texts(_documents(spark, tables).select("doc_id", "text"))
+    return fill_in_middle.restore_texts(docs).select(
+        "doc_id", F.col("fim.units").alias("n"), "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.sha2(F.col("fim.output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences in every document: places of the fixed phrases, and all labels."""
+    found = license_scan.scan_licenses(_documents(spark, tables).select("doc_id", "text"))
+
+    def labels(column: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(column)), ",")
+
+    places = "licenses.phrases.first_word"
+    return found.select(
+        "doc_id", "licenses.n_words", F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        labels(F.col("licenses.phrases.label")).alias("base_labels"),
+        labels(F.concat("licenses.phrases.label", "licenses.detections.label")).alias("labels"), "licenses.score")
