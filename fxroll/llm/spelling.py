@@ -4,6 +4,7 @@ Words stand in a trie by how often they hold the letters of each group in
 ``LEVELS``. One changed letter moves at most one unit from one count to another,
 so a depth-first search that may spend one surplus and one deficit reaches every
 near word. The words of the leaves it ends in are then compared letter by letter.
+A deficit may only follow a surplus, so that of two near words one finds the other.
 
 Spark deals the trie's subtrees to tasks by their top levels. Words are sent to
 the subtrees that they could reach, and none is ever held whole by one machine.
@@ -21,10 +22,13 @@ from fxroll.llm.graph import stored
 
 #: Letters counted together on each level; the last level counts all other letters.
 LEVELS = ["ea", "ti", "on", "sr", "lh", "dcu", "mgbfp", ""]
-#: A subtree with more words than this is divided by one more level.
+#: A subtree is divided by one more level if it has more words than this, or more than its share.
 SUBTREE_WORDS = 25_000
+_LARGEST_SHARE, _SMALL = 0.05, 1000
 #: Counts are joined to one number in this base. Larger counts can make two subtrees share a number, which does no harm.
 _BASE = 13
+#: Up to this length, equal numbers in the next higher base mean equal counts.
+_MOST = 127
 _LEVEL_OF = {ord(letter): chr(i) for i, letters in enumerate(LEVELS) for letter in letters}
 _OTHER = len(LEVELS) - 1
 
@@ -50,26 +54,36 @@ def letter_counts(word: str) -> list[int]:
     return [*counts, len(word) - sum(counts)]
 
 
+#: A word, its count, the number of near words found so far, and the commonest of them as (-count, word).
+Entry = list
+
+
+def _note(entry: Entry, n: int, word: str) -> None:
+    entry[2] += 1
+    if entry[3] is None or (-n, word) < entry[3]:
+        entry[3] = (-n, word)
+
+
 class Leaf:
     """Words with equal counts, found by their first or last letters: one edit leaves one of both halves intact."""
 
     def __init__(self, length: int) -> None:
         self.half = (length - 1) // 2
-        self.starts: dict[str, list[tuple[str, int]]] = {}
-        self.ends: dict[str, list[tuple[str, int]]] = {}
+        self.starts: dict[str, list[Entry]] = {}
+        self.ends: dict[str, list[Entry]] = {}
 
-    def add(self, word: str, n: int) -> None:
-        self.starts.setdefault(word[: self.half], []).append((word, n))
-        self.ends.setdefault(word[len(word) - self.half :], []).append((word, n))
+    def add(self, entry: Entry) -> None:
+        word = entry[0]
+        self.starts.setdefault(word[: self.half], []).append(entry)
+        self.ends.setdefault(word[len(word) - self.half :], []).append(entry)
 
-    def near(self, word: str) -> Iterator[tuple[str, int]]:
+    def near(self, word: str) -> list[Entry]:
         start = word[: self.half]
-        for other in self.starts.get(start, ()):
-            if one_edit_apart(word, other[0]):
-                yield other
-        for other in self.ends.get(word[len(word) - self.half :], ()) if self.half else ():
-            if not other[0].startswith(start) and one_edit_apart(word, other[0]):
-                yield other
+        same_start, same_end = self.starts.get(start), self.ends.get(word[len(word) - self.half :])
+        found = [other for other in same_start if one_edit_apart(word, other[0])] if same_start else []
+        if same_end and self.half:
+            found += [other for other in same_end if not other[0].startswith(start) and one_edit_apart(word, other[0])]
+        return found
 
 
 class CountTrie:
@@ -77,6 +91,7 @@ class CountTrie:
 
     def __init__(self) -> None:
         self.root: dict = {}
+        self.entries: list[Entry] = []
 
     def add(self, word: str, n: int) -> None:
         node, (*path, last) = self.root, letter_counts(word)
@@ -84,54 +99,69 @@ class CountTrie:
             node = node.setdefault(count, {})
         if last not in node:
             node[last] = Leaf(len(word))
-        node[last].add(word, n)
+        self.entries.append([word, n, 0, None])
+        node[last].add(self.entries[-1])
 
-    def leaves(self, counts: list[int]) -> list[Leaf]:
-        """The leaves whose counts differ by at most one surplus and one deficit."""
-        found, open_nodes = [], [(self.root, 0, 1, 1)]
+    def leaves(self, counts: list[int]) -> tuple[Leaf | None, list[Leaf]]:
+        """The leaf with these counts, and those with one surplus, alone or before one deficit."""
+        equal, found, open_nodes = None, [], [(self.root, 0, 1, 0)]
         while open_nodes:
             node, level, surplus, deficit = open_nodes.pop()
             if level == len(counts):
-                found.append(node)
+                if surplus:
+                    equal = node
+                else:
+                    found.append(node)
                 continue
             count, child = counts[level], node.get
             if (same := child(count)) is not None:
                 open_nodes.append((same, level + 1, surplus, deficit))
             if surplus and (more := child(count + 1)) is not None:
-                open_nodes.append((more, level + 1, 0, deficit))
+                open_nodes.append((more, level + 1, 0, 1))
             if deficit and (fewer := child(count - 1)) is not None:
-                open_nodes.append((fewer, level + 1, surplus, 0))
-        return found
+                open_nodes.append((fewer, level + 1, 0, 0))
+        return equal, found
 
 
 _FOUND = "word string, n long, n_near long, near_n long, near string"
 
 
+def _table(entries: list[Entry]) -> pd.DataFrame:
+    rows = [(word, n, near, *((-best[0], best[1]) if best else (None, None))) for word, n, near, best in entries]
+    return pd.DataFrame(rows, columns=["word", "n", "n_near", "near_n", "near"]).astype({"near_n": "Int64"})
+
+
 def _search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Near words of each routed word within each subtree: their number, and the commonest.
+    """Near words of each word within each subtree: their number, and the commonest.
 
     Rows come by subtree: first its own words, then those that search it, with
-    equal counts together. Only one subtree is in memory.
+    equal counts together. Only one subtree is in memory. What a search finds
+    counts for both words.
     """
-    trie, here, counts, leaves = CountTrie(), None, None, []
+    trie, here, known, equal, leaves = CountTrie(), None, None, None, []
     for batch in batches:
-        rows = []
-        for subtree, searches, word, n in zip(batch["subtree"], batch["searches"], batch["word"], batch["n"]):
+        found = []
+        columns = (batch[c].tolist() for c in ("subtree", "searches", "counts", "word", "n"))
+        for subtree, searches, counts, word, n in zip(*columns):
             if subtree != here:
-                trie, here, counts = CountTrie(), subtree, None
+                found += trie.entries
+                trie, here, known = CountTrie(), subtree, None
             if not searches:
                 trie.add(word, n)
-                rows.append((word, n, 0, None, None))
                 continue
-            own = letter_counts(word)
-            if own != counts:
-                counts, leaves = own, trie.leaves(own)
-            near = [other for leaf in leaves for other in leaf.near(word)]
+            if counts != known or len(word) > _MOST:
+                known, (equal, leaves) = counts, trie.leaves(letter_counts(word))
+            near = [other for other in equal.near(word) if word < other[0]] if equal else []
+            for leaf in leaves:
+                near += leaf.near(word)
             if near:
-                best, best_n = min(near, key=lambda other: (-other[1], other[0]))
-                rows.append((word, n, len(near), best_n, best))
-        frame = pd.DataFrame(rows, columns=["word", "n", "n_near", "near_n", "near"])
-        yield frame.astype({"near_n": "Int64"})
+                own = [word, n, 0, None]
+                for other in near:
+                    _note(own, other[1], other[0])
+                    _note(other, n, word)
+                found.append(own)
+        yield _table(found)
+    yield _table(trie.entries)
 
 
 def _levels(word: str) -> list[Column]:
@@ -140,15 +170,16 @@ def _levels(word: str) -> list[Column]:
     return [*counts, F.length(word) - sum(counts, F.lit(0))]
 
 
-def _number(counts: list[Column]) -> Column:
-    return sum((count.cast("long") * _BASE**i for i, count in enumerate(counts)), F.lit(0).cast("long"))
+def _number(counts: list[Column], base: int = _BASE) -> Column:
+    return sum((count.cast("long") * base**i for i, count in enumerate(counts)), F.lit(0).cast("long"))
 
 
 def _depth(words: DataFrame) -> int:
-    """The fewest top levels that leave no subtree with more than ``SUBTREE_WORDS`` words, or all levels."""
+    """The fewest top levels that leave every subtree small enough, or all levels."""
     tops = F.posexplode(F.array(*[_number(_levels("word")[:d]) for d in range(len(LEVELS))])).alias("depth", "subtree")
-    sizes = words.select(tops).groupBy("depth", "subtree").count().groupBy("depth").agg(F.max("count").alias("most"))
-    return min((row.depth for row in sizes.collect() if row.most <= SUBTREE_WORDS), default=len(LEVELS))
+    sizes = words.select(tops).groupBy("depth", "subtree").count().groupBy("depth").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
+    fit = [r.depth for r in sizes.collect() if r.most <= min(SUBTREE_WORDS, max(_SMALL, _LARGEST_SHARE * r.all))]
+    return min(fit, default=len(LEVELS))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -159,13 +190,14 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     depth = _depth(words)
     steps = [_BASE**i for i in range(depth)]
-    moves = [0, *steps, *[-s for s in steps], *[a - b for a in steps for b in steps if a != b]]
+    moves = [0, *steps, *[more - fewer for i, more in enumerate(steps) for fewer in steps[i + 1 :]]]
     routes = F.array(*[F.struct(F.lit(m).cast("long").alias("move"), F.lit(i > 0).alias("searches")) for i, m in enumerate([0, *moves])])
-    counts = _levels("word")
-    routed = words.select("word", "n", _number(counts[:depth]).alias("top"), _number(counts).alias("counts"), F.inline(routes))
-    routed = routed.select((F.col("top") + F.col("move")).alias("subtree"), "searches", "counts", "word", "n")
+    levels = _levels("word")
+    counts = _number([F.least(level, F.lit(_MOST)) for level in levels], _MOST + 1)
+    placed = words.select("word", "n", _number(levels[:depth]).alias("top"), counts.alias("counts"))
+    routed = placed.select("*", F.inline(routes)).select((F.col("top") + F.col("move")).alias("subtree"), "searches", "counts", "word", "n")
     partitions = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = routed.repartition(partitions, "subtree").sortWithinPartitions("subtree", "searches", "counts").drop("counts").mapInPandas(_search, _FOUND)
+    found = routed.repartition(partitions, "subtree").sortWithinPartitions("subtree", "searches", "counts").mapInPandas(_search, _FOUND)
     best = F.min(F.when(F.col("near").isNotNull(), F.struct((-F.col("near_n")).alias("rank"), "near"))).alias("best")
     merged = found.groupBy("word", "n").agg(F.sum("n_near").alias("n_near"), best)
     return merged.select("word", "n", "n_near", (-F.col("best.rank")).alias("near_n"), F.col("best.near").alias("near"))
@@ -184,12 +216,13 @@ def _roots(forms: DataFrame) -> DataFrame:
             return roots
 
 
-def letter_runs(docs: DataFrame, text: str = "text") -> DataFrame:
+def letter_runs(docs: DataFrame, text: str = "text", least_length: int = 1) -> DataFrame:
     """Every run of Latin letters as a row with column ``word`` in place of the text; A-Z become lower case.
 
-    Null and empty texts give no rows. Other columns stay.
+    Runs shorter than ``least_length``, null and empty texts give no rows. Other columns stay.
     """
-    runs = F.explode(F.regexp_extract_all(F.col(text), F.lit("[A-Za-zÀ-ÿ]+"), F.lit(0))).alias("word")
+    letters = F.lit(f"[A-Za-zÀ-ÿ]{{{least_length},}}")
+    runs = F.explode(F.regexp_extract_all(F.col(text), letters, F.lit(0))).alias("word")
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "word")]
     lower = F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return docs.select(*others, runs).withColumn("word", lower)
