@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxroll.functions.timeparse import floor_seconds
+from fxroll.operators.feedhealth import path_hour
 from fxroll.operators.rollup import combined, measure_aggs, merged_sum, representative_agg, total
 from fxroll.schema import KEY
 
@@ -150,3 +151,21 @@ def reconcile(compacted: DataFrame, recomputed: DataFrame) -> DataFrame:
         total("_delta").alias("deltaAmountSell"),
         status.alias("status"),
     )
+
+
+def correction_candidates(
+    archived: DataFrame, streamed: DataFrame, recomputed_at: dt.datetime, share: float = 0.01, seconds: int = WINDOW_SECONDS
+) -> DataFrame:
+    """Served windows that too many trades reached after the last recomputation.
+
+    ``archived`` and ``streamed`` are accepted trades of archive and feed. A
+    window is served if it ended by ``recomputed_at``, from the archive files of
+    earlier arrival hours. Returned are those where trades that arrived since then
+    exceed ``share`` of the served ones. A feed line counts once.
+    """
+    served = windowed(archived, seconds).filter(_closed(recomputed_at, seconds) & (path_hour(F.col("file_path")) < floor_seconds(F.lit(recomputed_at), 3600)))
+    late = windowed(streamed.filter(F.col("received_at") >= F.lit(recomputed_at)), seconds).filter(_closed(recomputed_at, seconds))
+    both = served.select("window_start", F.lit(1).alias("served"), F.lit(0).alias("late")).unionByName(
+        late.select("line_id", "window_start").distinct().select("window_start", F.lit(0).alias("served"), F.lit(1).alias("late")))
+    counted = both.groupBy("window_start").agg(F.sum("served").alias("servedCount"), F.sum("late").alias("lateCount"))
+    return counted.filter(F.col("lateCount") > F.col("servedCount") * F.lit(str(share)).cast("decimal(9,8)"))

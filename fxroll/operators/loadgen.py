@@ -8,14 +8,14 @@ fanned out into its identical copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxroll.functions.timeparse import MONTH_NAMES
 from fxroll.operators.rollup import amounts, mean_rate, measure_aggs
 
 # The timePlaced value inside a template: prefix up to the opening quote, the value, the rest.
-_TIME_VALUE = r'^(.*?"timePlaced"\s*:\s*")([^"]*)(".*)$'
+_TIME_VALUE = r'(?s)^(.*?"timePlaced"\s*:\s*")([^"]*)(".*)$'
 
 
 def trade_time_text(ts: Column) -> Column:
@@ -41,7 +41,8 @@ def plan_seconds(plans: DataFrame) -> DataFrame:
     The template is split around its timePlaced value once per plan, before
     the plan is fanned out into seconds.
     """
-    split = plans.select(
+    # A plan that ends before it starts has no seconds.
+    split = plans.filter("start_time <= end_time").select(
         "plan_id",
         "template",
         "copies_per_second",
@@ -90,6 +91,36 @@ def expand_trades(plans: DataFrame, partitions: int | None = None) -> DataFrame:
     )
 
 
+#: Parts in which trades are numbered, each by one task.
+_NUMBERED_PARTS = 1024
+
+
+def random_lines(plans: DataFrame, accepted: DataFrame, seed: int = 42) -> DataFrame:
+    """As many lines as the plans ask for, each the text of a random accepted trade placed at that second.
+
+    ``accepted`` holds line_id, received_at and value; every row is equally likely
+    each time. Trades are numbered by their content and drawn by a hash of seed,
+    plan, second and copy, so the partitioning changes nothing. Without trades
+    there are no lines.
+    """
+    part = F.pmod(F.xxhash64("line_id", "value"), F.lit(_NUMBERED_PARTS)).alias("part")
+    trades = accepted.select(part, "line_id", "received_at", "value")
+    first, total = [], 0
+    for row in trades.groupBy("part").count().orderBy("part").collect():
+        first.append((row.part, total))
+        total += row["count"]
+    place = F.row_number().over(Window.partitionBy("part").orderBy("line_id", "received_at", "value")) - 1
+    starts = accepted.sparkSession.createDataFrame(first, "part long, first long")
+    numbered = trades.withColumn("place", place).join(starts, "part").select(
+        (F.col("first") + F.col("place")).alias("drawn"),
+        F.regexp_extract("value", _TIME_VALUE, 1).alias("head"), F.regexp_extract("value", _TIME_VALUE, 3).alias("tail"))
+    copies = expand_trades(plans).drop("value")
+    chance = F.xxhash64(F.lit(seed), "plan_id", F.unix_seconds("second"), "copy_no")
+    drawn = copies.withColumn("drawn", F.pmod(chance, F.lit(max(total, 1)).cast("long")))
+    line = F.concat("head", trade_time_text(F.col("second")), "tail")
+    return drawn.join(numbered, "drawn").select("plan_id", "second", "copy_no", line.alias("value"))
+
+
 def load_rollup(parsed_lines: DataFrame, group_cols: list[str]) -> DataFrame:
     """Per-second roll-up of the accepted lines among parsed load lines."""
     summed = parsed_lines.filter("accepted").groupBy(*group_cols).agg(*measure_aggs())

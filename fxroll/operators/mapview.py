@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxroll.functions.numbers import number_from_text
-from fxroll.functions.timeparse import floor_seconds
-from fxroll.operators.rollup import exact_sum, mean_rate, total
+from fxroll.functions.timeparse import floor_seconds, utc_day
+from fxroll.operators.rollup import exact_sum, mean_rate, merged_sum, total
 from fxroll.schema import KEY, STREAM_INDEX
 
 LOCATION_COLUMNS = ["country_name", "latitude", "longitude"]
@@ -98,3 +98,29 @@ def latest_figures(rollups: DataFrame, time_col: str = "batch_time") -> DataFram
         F.max_by(F.struct(time_col, "tradeCount", "amountSell", "amountBuy", "meanRate"), F.col(time_col)).alias("f")
     )
     return latest.select(*KEY, *[F.col(f"f.{c}").alias(c) for c in [time_col, "tradeCount", "amountSell", "amountBuy", "meanRate"]])
+
+
+def country_turnover(accepted: DataFrame) -> DataFrame:
+    """Per placement day and country, what was sold in euros at the day's own rates.
+
+    ``accepted`` holds each feed line once. A currency's rate is what its sales
+    for euros brought that day, over all countries. Trades in a currency without
+    one are counted as ``unvalued``. Trades are summed per currency first, so
+    only a few rows a day and country meet the rates.
+    """
+    to_euro = "currencyTo = 'EUR' AND amountSell > 0 AND amountBuy > 0"
+    marked = accepted.select(
+        utc_day(F.col("timePlaced")).alias("day"), "originatingCountry", "currencyFrom", "amountSell",
+        F.expr(f"CASE WHEN {to_euro} THEN amountSell END").alias("euroSell"), F.expr(f"CASE WHEN {to_euro} THEN amountBuy END").alias("euroBuy"))
+    sums = {"amountSell": "_sold", "euroSell": "_euroSell", "euroBuy": "_euroBuy"}
+    sold = marked.groupBy("day", "originatingCountry", "currencyFrom").agg(
+        F.count("*").alias("trades"), *[exact_sum(value, name) for value, name in sums.items()])
+    rates = sold.groupBy("day", "currencyFrom").agg(merged_sum("_euroSell"), merged_sum("_euroBuy"))
+    rates = rates.select("day", "currencyFrom", F.try_divide(total("_euroBuy"), total("_euroSell")).alias("rate"))
+    rate = F.when(F.col("currencyFrom") == "EUR", 1.0).otherwise(F.col("rate"))
+    valued = sold.join(rates, ["day", "currencyFrom"], "left").select(
+        "day", "originatingCountry", "trades", rate.alias("rate"), (total("_sold") * rate).alias("euros"))
+    turnover = valued.groupBy("day", "originatingCountry").agg(
+        F.sum("trades").alias("tradeCount"), F.sum(F.when(F.col("rate").isNull(), F.col("trades")).otherwise(0)).alias("unvalued"),
+        exact_sum("euros", "_euros"))
+    return turnover.select("day", "originatingCountry", "tradeCount", "unvalued", total("_euros").alias("turnoverEur"))

@@ -70,8 +70,18 @@ def combined(a: str, b: str, sign: str = "+") -> Column:
 
 
 def total(name: str) -> Column:
-    """An exact sum as a double."""
-    return F.expr(" + ".join(f"CAST({name}.{part} AS DOUBLE)" for part in SUM_PARTS))
+    """An exact sum as the nearest double.
+
+    The decimal parts are added as one decimal before they are rounded. Only
+    sums that none holds, from 1e14 on with long fractions, are added as doubles.
+    """
+    parts = [f"try_cast({name}.{part} AS DECIMAL(37,24))" for part in ("plain", "fine", "large")]
+    exact = f"try_add(try_cast(try_add({parts[0]}, {parts[1]}) AS DECIMAL(37,24)), {parts[2]})"
+    added = " + ".join(f"CAST({name}.{part} AS DOUBLE)" for part in SUM_PARTS)
+    return F.expr(
+        f"CASE WHEN {name}.rest != 0 THEN {added} WHEN {name}.fine = 0 AND {name}.large = 0 THEN CAST({name}.plain AS DOUBLE) "
+        f"ELSE coalesce(CAST({exact} AS DOUBLE), {added}) END"
+    )
 
 
 def measure_aggs(rate_range: bool = False) -> list[Column]:

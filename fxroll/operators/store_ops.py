@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxroll.functions.numbers import number_from_text
@@ -83,9 +83,18 @@ def expected_lines(docs: DataFrame, index_name: str = STREAM_INDEX) -> DataFrame
     return docs.filter(F.col("index_name") == index_name).select("doc_id", line.alias("line"))
 
 
-def _doc_id(*cols: str):
-    """A 20-character id derived from the document's identity, so republishing replaces, never adds."""
-    return F.substring(F.sha2(F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols]), 256), 1, 20)
+def _doc_id(start: str):
+    """An id made of the start of the document's time range, in epoch seconds, and a hash of its key.
+
+    So republishing replaces documents and never adds any.
+    """
+    key = F.to_json(F.array(*KEY)).cast("binary")
+    return F.concat(F.unix_seconds(start).cast("string"), F.lit("-"), F.substring(F.sha2(key, 256), 1, 24))
+
+
+def document_start(doc_id: Column) -> Column:
+    """The start of the second or window that a published document's id names."""
+    return F.timestamp_seconds(F.regexp_extract(doc_id, "^(-?[0-9]+)-", 1).cast("long"))
 
 
 def stream_documents(rollups: DataFrame, rate_col: str = "meanRate") -> DataFrame:
@@ -96,7 +105,7 @@ def stream_documents(rollups: DataFrame, rate_col: str = "meanRate") -> DataFram
     """
     millis = F.unix_millis(F.col("timePlaced"))
     return rollups.select(
-        _doc_id("batch_time", *KEY).alias("doc_id"),
+        _doc_id("batch_time").alias("doc_id"),
         F.lit(STREAM_INDEX).alias("index_name"),
         "userId",
         *KEY,
@@ -111,7 +120,7 @@ def stream_documents(rollups: DataFrame, rate_col: str = "meanRate") -> DataFram
 def batch_documents(recomputed: DataFrame) -> DataFrame:
     """Recomputed five-minute rows as batch result documents; timestamp is the window start."""
     return recomputed.select(
-        _doc_id("window_start", *KEY).alias("doc_id"),
+        _doc_id("window_start").alias("doc_id"),
         F.lit(BATCH_INDEX).alias("index_name"),
         "userId",
         *KEY,

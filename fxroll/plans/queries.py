@@ -19,10 +19,14 @@ from fxroll.functions.parse import parse_lines
 from fxroll.operators import corrections, feedhealth, loadgen, mapview, store_ops, trades, verify
 from fxroll.operators.rollup import KEY, rollup, rollup_by_key
 from fxroll.functions.timeparse import floor_seconds, utc_day
+from fxroll.schema import ARCHIVE_SCHEMA, BATCH_INDEX, STREAM_INDEX
 from fxroll.session import run_dir
-from fxroll.sources.store import write_expected_file
+from fxroll.sources.store import read_set, write_expected_file
 from fxroll.sources.tables import read_table, spread
 from fxroll.streaming import jobs
+from fxroll.streaming.archive import read_archive, start_archive_feed
+from fxroll.streaming.documents import read_revisions, start_batch_revisions, start_document_store
+from fxroll.streaming.full_flow import run_full_flow
 from fxroll.streaming.sources import feed_stream
 
 # Windows whose end is at or before this instant are closed and served from the batch layer.
@@ -107,6 +111,11 @@ def pair_rate_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mapview.pair_rate_windows(_accepted_feed(spark, tables_dir))
 
 
+def country_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily turnover per country in euros."""
+    return mapview.country_turnover(_accepted_feed(spark, tables_dir).dropDuplicates(["line_id"]))
+
+
 def unplaced_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mapview.unplaced_countries(_accepted_feed(spark, tables_dir), read_table(spark, tables_dir, "country_locations"))
 
@@ -192,6 +201,11 @@ def verify_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verify.verify(_docs(spark, tables_dir), _expected(spark, tables_dir))
 
 
+def verify_batch_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored batch results against their own expected-results file."""
+    return verify.verify(_docs(spark, tables_dir), read_table(spark, tables_dir, "expected_batch_docs"), BATCH_INDEX)
+
+
 def verify_results_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verify.verify(_docs(spark, tables_dir), _expected(spark, tables_dir), strict=True)
 
@@ -236,6 +250,12 @@ def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.reconcile(compacted, _recomputed(spark, tables_dir, representative=False))
 
 
+def correction_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Served windows that gained more than 1% late trades since the last recomputation."""
+    archived = parse_lines(spread(read_table(spark, tables_dir, "trade_archive"))).filter("accepted")
+    return corrections.correction_candidates(archived, _accepted_feed(spark, tables_dir), CORRECTION_CUTOFF)
+
+
 # --- load tests -----------------------------------------------------------------
 
 
@@ -243,6 +263,17 @@ def expand_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loadgen.expand_trades(read_table(spark, tables_dir, "load_plans"))
 
 
+def randomize_load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load plans' lines with the feed's own mix of trades; they are also written as a text file set."""
+    accepted = parse_lines(_feed(spark, tables_dir)).filter("accepted")
+    lines = loadgen.random_lines(read_table(spark, tables_dir, "load_plans"), accepted)
+    work = run_dir(spark, "randomize_load_lines")
+    lines.write.parquet(f"{work}/rows")
+    made = spark.read.parquet(f"{work}/rows")
+    made.select("value").write.text(f"{work}/lines", lineSep="\n")
+    return made
+
+
 def load_test_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expanded load-plan lines parsed and rolled up per second and key."""
     lines = loadgen.expand_trades(read_table(spark, tables_dir, "load_plans"))
@@ -294,7 +325,7 @@ def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rollup_unique_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_dir(spark, "rollup_unique_lines")
     q = jobs.start_unique_line_rollup(
-        _feed_as_stream(spark, tables_dir), f"{work}/result", f"{work}/seen", f"{work}/checkpoint", available_now=True
+        _feed_as_stream(spark, tables_dir), f"{work}/result", f"{work}/checkpoint", available_now=True
     )
     q.awaitTermination()
     return jobs.read_second_sums(spark, f"{work}/result")
@@ -323,3 +354,34 @@ def latest_second_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["batch_time", *KEY],
     )
     return mapview.place(mapview.latest_figures(per_second), read_table(spark, tables_dir, "country_locations"))
+
+
+def stream_store_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-second roll-up as documents of the result store, written while the feed arrives."""
+    work = run_dir(spark, "stream_store_documents")
+    start_document_store(_feed_as_stream(spark, tables_dir), f"{work}/store", f"{work}/checkpoint", available_now=True).awaitTermination()
+    docs = read_set(spark, f"{work}/store", STREAM_INDEX)
+    return docs.select(store_ops.document_start(F.col("doc_id")).alias("batch_time"), *docs.columns)
+
+
+def archive_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live feed landed in the hourly archive and read back."""
+    work = run_dir(spark, "archive_feed")
+    start_archive_feed(_feed_as_stream(spark, tables_dir), f"{work}/archive", f"{work}/checkpoint", available_now=True).awaitTermination()
+    return read_archive(spark, f"{work}/archive")
+
+
+def batch_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every revision of the five-minute batch figures, hour by hour as the archive landed."""
+    work = run_dir(spark, "batch_revisions")
+    archive = spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", "trade_archive.parquet").parquet(tables_dir)
+    start_batch_revisions(
+        archive, f"{work}/store", f"{work}/added", f"{work}/checkpoint", f"{work}/quarantine", available_now=True
+    ).awaitTermination()
+    return read_revisions(spark, f"{work}/added")
+
+
+def full_flow_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The planned load through the streaming and the batch job, with a verdict on both result sets."""
+    work = run_dir(spark, "full_flow_check")
+    return run_full_flow(spark, read_table(spark, tables_dir, "load_plans"), f"{work}/store", f"{work}/run")[0]

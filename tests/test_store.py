@@ -4,7 +4,7 @@ import os
 
 from fxroll.operators import store_ops, verify
 from fxroll.schema import STORE_SCHEMA
-from fxroll.sources.store import read_store, replace_store, reset_results, write_documents
+from fxroll.sources.store import read_store, reset_results, rewrite_store, write_documents
 from fxroll.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def test_dedupe_rewrite(spark, odd, scratch_dir):
     write_documents(docs, root)
     groups = store_ops.duplicate_groups(docs).collect()
     extra = sum(g.copies - 1 for g in groups)
-    kept = replace_store(spark, root, store_ops.deduplicated(read_store(spark, root)))
+    kept = rewrite_store(spark, root, store_ops.deduplicated)
     assert kept.count() == docs.count() - extra
     assert store_ops.duplicate_groups(read_store(spark, root)).count() == 0
     assert {g.keepDocId for g in groups} <= {r.doc_id for r in kept.select("doc_id").collect()}
