@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 #: How texts are split for the rank files; every match is encoded by itself.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct pre-tokens whose ids a worker keeps; beyond that it starts anew.
-KEPT = 600_000
+KEPT = 2_000_000
 #: Characters split at once, so that a very long text never stands as one list of pieces.
 STRETCH = 1_000_000
 _ODD = 0x9E3779B97F4A7C15
