@@ -23,6 +23,7 @@ DEPTH = 8
 #: Windows that one pass of the network takes, which bounds its memory.
 BATCH = 512
 UNKNOWN = "und"
+#: Letters, and numbers that are not digits, such as fractions.
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -100,7 +101,7 @@ class ByteNetwork:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most likely language of the whole text and its probability."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(m[0].isalpha() for m in _LETTER.finditer(text)):
             return UNKNOWN, 0.0
         data = text.encode()
         cut, total = windows(data), np.zeros(len(self.languages))

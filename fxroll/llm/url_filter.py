@@ -86,16 +86,16 @@ class UrlModel:
         named = {f"_{name}": value.cast("double") for name, value in columns.items()}
         return VectorAssembler(inputCols=list(named), outputCol="_features").transform(urls.withColumns(named)).drop(*named)
 
-    def judge(self, urls: DataFrame) -> DataFrame:
-        """Add ``blocked``, the probability that a URL is one to block."""
+    def judge(self, urls: DataFrame, name: str = "blocked") -> DataFrame:
+        """Add the probability that a URL is one to block, as column ``name``."""
         if self.trees is None:
-            return urls.withColumn("blocked", F.lit(self.prior))
+            return urls.withColumn(name, F.lit(self.prior))
         scored = self.trees.transform(self.with_features(urls))
-        return scored.withColumn("blocked", vector_to_array("_probability")[1]).drop("_features", "_raw", "_probability", "_prediction")
+        return scored.withColumn(name, vector_to_array("_probability")[1]).drop("_features", "_raw", "_probability", "_prediction")
 
 
 def fit_urls(labelled: DataFrame, rows: int = 20_000, suffixes: int = 500, trees: int = 12, depth: int = 4) -> UrlModel:
-    """Train on about ``rows`` labelled URLs, drawn by their hash.
+    """Train on about ``rows`` labelled URLs, drawn at random row by row, however often a URL repeats.
 
     ``labelled`` holds ``url``, ``host``, ``path`` and ``label`` (1: block). The
     statistics cover the ``suffixes`` commonest host suffixes of all labelled
@@ -108,8 +108,7 @@ def fit_urls(labelled: DataFrame, rows: int = 20_000, suffixes: int = 500, trees
     prior = blocked / total
     common = by_suffix.orderBy(F.desc("n"), "suffix").limit(suffixes).collect()
     model = UrlModel(None, {r["suffix"]: (r["blocked"] + prior) / (r["n"] + 1) for r in common}, prior)
-    share = max(1, total // rows)
-    sample = model.with_features(labelled.filter(F.pmod(F.xxhash64("url"), F.lit(share)) == 0))
+    sample = model.with_features(labelled.filter(F.rand(1) * total < rows))
     fitted = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_prediction", maxIter=trees,
                            maxDepth=depth, stepSize=0.3, seed=1).fit(sample.select("_features", "label").coalesce(4))
     for column, setter in (("_raw", "setRawPredictionCol"), ("_probability", "setProbabilityCol")):
@@ -131,6 +130,6 @@ def filter_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
         verdict = F.when(F.col("rule") == rule, said).otherwise(verdict)
     ruled = ruled.withColumn("verdict", verdict)
     labelled = ruled.filter("verdict IS NOT NULL").withColumn("label", (F.col("verdict") == BLOCK).cast("double"))
-    judged = fit_urls(labelled).judge(ruled)
-    by_model = F.when(F.col("blocked") >= 0.5, BLOCK).otherwise(ALLOW)
-    return judged.withColumn("verdict", F.coalesce("verdict", by_model)).drop("blocked")
+    judged = fit_urls(labelled).judge(ruled, "_blocked")
+    by_model = F.when(F.col("_blocked") >= 0.5, BLOCK).otherwise(ALLOW)
+    return judged.withColumn("verdict", F.coalesce("verdict", by_model)).drop("_blocked")

@@ -149,13 +149,13 @@ def _search(k: int):
     return search
 
 
-def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """``id`` and ``vector`` (doubles) of the vectors that can be compared.
+def usable(vectors: DataFrame, key: str, vector: str, is_query: Column) -> DataFrame:
+    """``id``, ``vector`` (doubles) and ``asks`` (whether it is a query) of the vectors that can be compared.
 
     Those null, empty, zero or with a null or non-finite component are left out,
     as are null ids and vectors of another length than most.
     """
-    numbers = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    numbers = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asks"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     good = numbers.filter(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     length = good.agg(F.mode(F.size("vector"), True)).first()[0]
@@ -169,8 +169,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     precision; equal scores go to the smaller id. Every usable vector is indexed.
     Of equal vectors only the ``k + 1`` smallest ids can ever be among the nearest.
     """
-    rows = usable(vectors, key, vector)
-    queries = usable(vectors.filter(is_query), key, vector)
+    good = usable(vectors, key, vector, is_query)
+    rows, queries = good.drop("asks"), good.filter("asks").drop("asks")
     total, asked = rows.count(), queries.count()
     shards, blocks = total // SHARD + 1, asked // SHARD + 1
 

@@ -44,3 +44,17 @@ def test_rules_and_trees(spark):
     assert all(r.verdict in ("allow", "block") for r in found.values())
     assert (found[0].host, found[0].path, found[7].host, found[9].host) == ("example.com", "/en/1", "", "b:")
     assert url_filter.filter_urls(pages.limit(0), URL_RULES).count() == 0
+
+
+def test_queries_of_another_length_take_no_part(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(1, 8)] + [(20, [1.0]), (40, [2.0]), (60, [1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_graph.nearest(table, F.col("vec_id") % 20 == 0, k=2).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [(60, 7, 8.0), (60, 6, 7.0)]
+
+
+def test_few_urls_repeated_very_often(spark):
+    url = F.when(F.col("id") % 2 == 0, "http://a.com/x").otherwise("http://b.net/fr/1")
+    pages = spark.range(40_000).select(F.col("id").alias("page_id"), url.alias("url"), F.lit("kept").alias("blocked"))
+    found = url_filter.filter_urls(pages, URL_RULES).groupBy("url", "verdict", "blocked").count().collect()
+    assert {tuple(r) for r in found} == {("http://a.com/x", "allow", "kept", 20_000), ("http://b.net/fr/1", "block", "kept", 20_000)}
