@@ -196,19 +196,21 @@ def rollup(
     return grouped.select(*cols)
 
 
-def rollup_by_key(trades: DataFrame, order_col: str = "line_id", group_cols: Sequence[str] = tuple(KEY)) -> DataFrame:
+def rollup_by_key(
+    trades: DataFrame, order_col: str = "line_id", group_cols: Sequence[str] = tuple(KEY), tail: int = FULL_TAIL
+) -> DataFrame:
     """Whole-table roll-up per key with the mean and the pairwise rate.
 
     Sums and rate tails are both cut down to a few rows per key before their
     shuffle, so what is shuffled grows with the keys and not with the trades,
     and a hot key needs no splitting. The price is a second read of ``trades``.
     """
-    return batch_partials(trades, group_cols, order_col, pairwise=True).select(
+    return batch_partials(trades, group_cols, order_col, pairwise=True, tail=tail).select(
         *group_cols,
         "tradeCount",
         *amounts(),
         mean_rate(),
-        fold_tail(F.col("_tail")).alias("pairwiseRate"),
+        fold_tail(F.col("_tail"), tail).alias("pairwiseRate"),
         F.col("_rep.userId").alias("userId"),
         F.col("_rep.timePlaced").alias("timePlaced"),
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fxroll.functions.parse import parse_lines
 from fxroll.operators import corrections, feedhealth, loadgen, mapview, store_ops, trades, verify
-from fxroll.operators.rollup import KEY, rollup, rollup_by_key
+from fxroll.operators.rollup import KEY, PAIRWISE_TAIL, rollup, rollup_by_key
 from fxroll.functions.timeparse import floor_seconds, utc_day
 from fxroll.schema import ARCHIVE_SCHEMA, BATCH_INDEX, STREAM_INDEX
 from fxroll.session import run_dir
@@ -94,7 +94,7 @@ def rollup_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pairwise_rate_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairwise rate per key from the last 64 rates, with the trade count."""
-    return rollup_by_key(_accepted_feed(spark, tables_dir)).select(*KEY, "tradeCount", "pairwiseRate")
+    return rollup_by_key(_accepted_feed(spark, tables_dir), tail=PAIRWISE_TAIL).select(*KEY, "tradeCount", "pairwiseRate")
 
 
 def rollup_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,7 +342,9 @@ def live_map_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_event_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_dir(spark, "stream_event_windows")
-    q = jobs.start_event_windows(_feed_as_stream(spark, tables_dir), f"{work}/result", f"{work}/checkpoint", available_now=True)
+    q = jobs.start_event_windows(
+        _feed_as_stream(spark, tables_dir), f"{work}/result", f"{work}/untimely", f"{work}/checkpoint", available_now=True
+    )
     q.awaitTermination()
     return spark.read.parquet(f"{work}/result").drop(jobs.BATCH_COL)
 
