@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fxroll.schema import KEY
@@ -59,6 +59,11 @@ def merged_sum(name: str) -> Column:
     return F.struct(*[F.sum(f"{name}.{part}").alias(part) for part in SUM_PARTS]).alias(name)
 
 
+def running_sum(name: str, window: WindowSpec) -> Column:
+    """The exact sums of the column ``name`` added up over ``window``."""
+    return F.struct(*[F.sum(f"{name}.{part}").over(window).alias(part) for part in SUM_PARTS])
+
+
 def combined(a: str, b: str, sign: str = "+") -> Column:
     """The exact sum ``a`` plus (or minus) ``b``; a missing one counts as 0."""
 

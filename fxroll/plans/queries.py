@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxroll.functions.parse import parse_lines
-from fxroll.operators import corrections, feedhealth, loadgen, mapview, store_ops, trades, verify
+from fxroll.operators import corrections, feedhealth, ledger, loadgen, mapview, market, store_ops, trades, verify
 from fxroll.operators.rollup import KEY, PAIRWISE_TAIL, rollup, rollup_by_key
 from fxroll.functions.timeparse import floor_seconds, utc_day
 from fxroll.schema import ARCHIVE_SCHEMA, BATCH_INDEX, STREAM_INDEX
@@ -27,6 +27,7 @@ from fxroll.streaming import jobs
 from fxroll.streaming.archive import read_archive, start_archive_feed
 from fxroll.streaming.documents import read_revisions, start_batch_revisions, start_document_store
 from fxroll.streaming.full_flow import run_full_flow
+from fxroll.streaming.load_ramp import run_load_ramp
 from fxroll.streaming.sources import feed_stream
 
 # Windows whose end is at or before this instant are closed and served from the batch layer.
@@ -79,6 +80,11 @@ def format_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trades.format_trades(_accepted_feed(spark, tables_dir))
 
 
+def off_market_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades whose rate strays by more than 2% from their pair's trades of the five minutes before."""
+    return market.off_market_trades(_accepted_feed(spark, tables_dir).dropDuplicates(["line_id"]))
+
+
 def rate_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key, accepted trades whose rate disagrees with their amounts by more than 0.5%."""
     return trades.rate_consistency(_accepted_feed(spark, tables_dir))
@@ -152,6 +158,19 @@ def feed_gap_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feedhealth.feed_gap_lines(_raw_feed(spark, tables_dir), read_table(spark, tables_dir, "trade_archive"))
 
 
+def trade_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The complete record of all trades from feed and archive, written as a table."""
+    work = run_dir(spark, "trade_ledger")
+    ledger.write_ledger(_raw_feed(spark, tables_dir), read_table(spark, tables_dir, "trade_archive"), work)
+    return ledger.read_ledger(spark, work)
+
+
+def currency_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly sales, purchases and open position of each currency, over the complete record of trades."""
+    copies = ledger.count_copies(_raw_feed(spark, tables_dir), read_table(spark, tables_dir, "trade_archive"))
+    return ledger.currency_positions(ledger.ledger_trades(ledger.parsed_copies(copies)))
+
+
 # --- stored results -----------------------------------------------------------
 
 
@@ -387,3 +406,9 @@ def full_flow_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The planned load through the streaming and the batch job, with a verdict on both result sets."""
     work = run_dir(spark, "full_flow_check")
     return run_full_flow(spark, read_table(spark, tables_dir, "load_plans"), f"{work}/store", f"{work}/run")[0]
+
+
+def load_ramp_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recorded feed sent at 60,000, 70,000 and more lines per second, with a verdict on results and time."""
+    work = run_dir(spark, "load_ramp_check")
+    return run_load_ramp(spark, _raw_feed(spark, tables_dir), f"{work}/store", f"{work}/run")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from fxroll.functions.parse import parse_lines
 from fxroll.functions.timeparse import floor_seconds
 from fxroll.operators.corrections import WINDOW, WINDOW_SECONDS
 from fxroll.operators.feedhealth import path_hour
-from fxroll.operators.rollup import SUM_PARTS, amounts, batch_partials, mean_rate, merge_partials
+from fxroll.operators.rollup import amounts, batch_partials, mean_rate, merge_partials, running_sum
 from fxroll.operators.store_ops import batch_documents, stream_documents
 from fxroll.schema import BATCH_INDEX, KEY, STREAM_INDEX
 from fxroll.sources.store import write_changes
@@ -95,11 +95,8 @@ def read_revisions(spark: SparkSession, result_path: str) -> DataFrame:
     """Every revision of every window and key: what an arrival hour added, and the figures up to that hour."""
     added = merge_partials(spark.read.parquet(result_path), HOUR_WINDOW)
     so_far = Window.partitionBy(*WINDOW).orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def running(name: str) -> Column:
-        return F.struct(*[F.sum(f"{name}.{part}").over(so_far).alias(part) for part in SUM_PARTS]).alias(name)
-
     summed = added.select(
         *HOUR_WINDOW, F.count("*").over(so_far).alias("revision"), F.col("tradeCount").alias("addedCount"),
-        F.sum("tradeCount").over(so_far).alias("tradeCount"), *map(running, ["_sellSum", "_buySum", "_rateSum"]))
+        F.sum("tradeCount").over(so_far).alias("tradeCount"),
+        *[running_sum(name, so_far).alias(name) for name in ("_sellSum", "_buySum", "_rateSum")])
     return summed.select(*HOUR_WINDOW, "revision", "addedCount", "tradeCount", *amounts(), mean_rate())
