@@ -82,12 +82,12 @@ def pattern_spans(text: str) -> list[Span]:
 _TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|\s+|.", re.S)
 #: A stretch worth decoding: from a digit or at sign on, with what is joined to it.
 _TRIGGER = re.compile(r"[0-9@]|[\[(]at[\])]")
-_REACH = re.compile(r"(?:\S| (?=[0-9(+\[]|dot |at ))*")
+_REACH = re.compile(r"(?:\S|(?<=at[\])]) |(?<=dot[\])]) | (?= ?[0-9(+\[.]|dot |at ))*")
 _CUES = {"tel": 0, "phone": 0, "call": 0, "mobile": 0, "fax": 0, "card": 1, "visa": 1, "credit": 1,
          "mail": 2, "email": 2, "contact": 2, "write": 2, "ip": 3, "host": 3, "server": 3}
 #: Tokens before a segment in which a cue counts.
 CUE_REACH = 6
-N_FEATURES = 33
+N_FEATURES = 34
 #: Tokens that are decoded at once, at most.
 STRETCH = 240
 _WORD = re.compile(r"[^\W_]*")
@@ -113,6 +113,7 @@ def _features(text: str, start: int, end: int, cue: int | None) -> list[int]:
     f += [25] * (bool(groups) and 2 <= len(groups[0]) <= 4 and len(groups[-1]) in (3, 4))
     f += [27] * bool(re.match(r"[A-Za-z0-9._+-]+ ?(?:@|[\[(]at)", s)) + [32] * digits.startswith("0")
     f += [26] * (s[0] == "(" and ")" in s and 3 <= len(groups) <= 4)
+    f += [33] * (9 <= n <= 13 and not letters and 3 <= len(groups) <= 5 and all(2 <= len(g) <= 4 for g in groups[1:]) and len(groups[-1]) == 4)
     if cue is not None:
         f.append(28 + cue)
     return f
@@ -197,7 +198,7 @@ class SegmentField:
                         share[y] += 1
                         move[0, y + 1] += 1
                     grad += share[:, None] * rows[k]
-                grad -= 0.01 * self.weights
+                grad -= 0.0005 * self.weights
                 size_w += grad**2
                 size_m += move**2
                 self.weights += rate * grad / np.sqrt(size_w)
@@ -279,11 +280,12 @@ def labelled_examples(count: int = 350, seed: int = 7) -> list[tuple[str, list[S
 
     def phone() -> str:
         return pick(f"({num(3)}) {num(3)}-{num(4)}", f"({num(3)}) {num(4)} {num(4)}", f"0{num(3)} {num(3)} {num(4)}",
-                    f"{num(3)}-{num(3)}-{num(4)}", f"00{num(2)} {num(3)} {num(3)} {num(3)}")
+                    pick("-", ".").join((num(3), num(3), num(4))), f"00{num(2)} {num(3)} {num(3)} {num(3)}",
+                    f"+{rng.integers(1, 99)}/{num(3)}/{num(3)}/{num(4)}")
 
     made = {
         "email": lambda: f"{word()}{pick('', num(2))} {pick('[at]', '(at)')} {word()}{pick('.', ' [dot] ', ' (dot) ')}{pick('com', 'org', 'net', 'de')}",
-        "ip": lambda: pick(" . ", "[.]", "(.)").join(str(x) for x in rng.integers(0, 256, 4)),
+        "ip": lambda: pick(" . ", "[.]", "(.)").join(str(rng.integers(0, pick(10, 256))) for _ in range(4)),
         "card": card,
         "phone": phone,
     }
@@ -293,7 +295,7 @@ def labelled_examples(count: int = 350, seed: int = 7) -> list[tuple[str, list[S
         lambda: f"{rng.integers(10, 23)}:{rng.integers(10, 59)}", lambda: f"{num(1)}.{num(1)}.{num(2)}",
         lambda: f"{num(3)},{num(3)}.{num(2)}", lambda: f"{word()}{num(3)}", lambda: f"{num(6)}{word()}{num(4)}",
         lambda: f"{num(3)} {word()} {num(4)}", lambda: f"@{word()}", lambda: f"({num(4)})",
-        lambda: f"{num(2)} {num(2)} {num(2)}", lambda: f"{num(4)} {num(4)} {num(4)} {num(4)}", lambda: f"{word()}@{word()}",
+        lambda: f"{num(2)} {num(2)} {num(2)}", lambda: f"{num(3)} {num(3)} {num(3)}", lambda: f"20{num(2)}-0{num(1)}-1{num(1)} 1{num(1)}:{num(2)}", lambda: f"{num(4)} {num(4)} {num(4)} {num(4)}", lambda: f"{word()}@{word()}",
         lambda: f"({num(1)}) {word()} ({num(1)})", lambda: bytes(rng.integers(0, 256, rng.integers(8, 24)).tolist()).hex(), lambda: f"{num(4)}-{num(4)}", lambda: f"{word()} (at) {word()}",
     ]
     examples = []
