@@ -154,14 +154,16 @@ def novel_spans(text: str, taken: list[Span], dictionary: bytes) -> list[Span]:
 def word_dictionary(docs: DataFrame, text: str = "text", words: int = 6000) -> bytes:
     """The commonest words and identifiers of a corpus, most common last, to prime the compressor.
 
-    A word counts once for each document that holds it, over all documents.
+    A word counts once for each document that holds it, over all documents. The
+    commonest are chosen on the executors; only they reach the driver.
     """
     common = (
         docs.select(F.explode(F.array_distinct(F.split(text, r"[^\p{L}_]+"))).alias("word"))
         .filter(F.length("word").between(3, 40))
-        .groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()
+        .groupBy("word").count().orderBy(F.desc("count"), "word").limit(words)
+        .agg(F.collect_list(F.struct("count", "word")).alias("words")).first().words
     )
-    return " ".join(r.word for r in reversed(common)).encode()
+    return " ".join(r["word"] for r in sorted(common, key=lambda r: (-r["count"], r["word"]), reverse=True)).encode()
 
 
 def find_secrets(docs: DataFrame, dictionary: bytes, text: str = "text") -> DataFrame:
