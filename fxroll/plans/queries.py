@@ -336,9 +336,10 @@ def stream_window_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_dir(spark, "running_totals")
-    q = jobs.start_running_totals(_feed_as_stream(spark, tables_dir), f"{work}/result", f"{work}/checkpoint", available_now=True)
+    q = jobs.start_running_totals(
+        _feed_as_stream(spark, tables_dir), f"{work}/result", f"{work}/served", f"{work}/checkpoint", available_now=True)
     q.awaitTermination()
-    return jobs.read_running_totals(spark, f"{work}/result")
+    return jobs.read_running_totals(spark, f"{work}/served")
 
 
 def rollup_unique_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
