@@ -87,16 +87,22 @@ def run_load_ramp(spark: SparkSession, feed: DataFrame, store: str, work: str, f
     """
     reset_results(spark, store, [STREAM_INDEX])
     recording = _Recording(feed, f"{work}/recording")
-    batches, low = [], 0
-    while low < recording.size:
-        number, high = len(batches) + 1, min(low + first + step * len(batches), recording.size)
-        arrival = F.timestamp_seconds(F.lit(recording.start + number))
-        recording.between(low, high).select("line_id", arrival.alias("received_at"), "value").write.mode("append").parquet(f"{work}/sent")
-        query = start_document_store(feed_stream(spark, f"{work}/sent"), store, f"{work}/checkpoint", available_now=True)
-        query.awaitTermination()
-        took = sum(p["durationMs"]["triggerExecution"] for p in query.recentProgress if p["numInputRows"])
-        batches.append((number, high - low, took / 1000))
-        low = high
+    batches, low, query, done = [], 0, None, -1
+    try:
+        while low < recording.size:
+            number, high = len(batches) + 1, min(low + first + step * len(batches), recording.size)
+            arrival = F.timestamp_seconds(F.lit(recording.start + number))
+            recording.between(low, high).select("line_id", arrival.alias("received_at"), "value").write.mode("append").parquet(f"{work}/sent")
+            # One query takes all batches: each start would load the figures of all earlier seconds again.
+            query = query or start_document_store(feed_stream(spark, f"{work}/sent"), store, f"{work}/checkpoint")
+            query.processAllAvailable()
+            worked = [p for p in query.recentProgress if p["batchId"] > done and p["numInputRows"]]
+            done = worked[-1]["batchId"]
+            batches.append((number, high - low, sum(p["durationMs"]["triggerExecution"] for p in worked) / 1000))
+            low = high
+    finally:
+        if query:
+            query.stop()
     if not batches:
         return spark.createDataFrame([], REPORT)
     judged = judge_batches(read_set(spark, store, STREAM_INDEX), spark.read.parquet(f"{work}/sent"), recording.start)

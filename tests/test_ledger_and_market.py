@@ -157,6 +157,14 @@ def test_load_ramp(spark, small, scratch_dir):
     assert {r.batch_no: r.faults for r in load_ramp.judge_batches(docs.filter(F.col("doc_id") != lost), sent, start).collect()}[1] == 1
 
 
+def test_load_ramp_starts_its_query_once(spark, scratch_dir, monkeypatch):
+    starts, start = [], load_ramp.start_document_store
+    monkeypatch.setattr(load_ramp, "start_document_store", lambda *args, **named: starts.append(1) or start(*args, **named))
+    feed = spark.createDataFrame([(i, dt.datetime(2026, 5, 4), "null") for i in range(9)], "line_id long, received_at timestamp, value string")
+    report = load_ramp.run_load_ramp(spark, feed, f"{scratch_dir}/store", f"{scratch_dir}/run", first=2, step=1).collect()
+    assert [r.lines for r in report] == [2, 3, 4] and len(starts) == 1
+
+
 def test_load_ramp_without_trades(spark, scratch_dir, monkeypatch):
     feed = spark.createDataFrame([(i, dt.datetime(2026, 5, 4), "null") for i in (1, 1, 2)], "line_id long, received_at timestamp, value string")
     report = load_ramp.run_load_ramp(spark, feed, f"{scratch_dir}/store", f"{scratch_dir}/a").collect()
